@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what the table jobs return, for tests."""
+
+from __future__ import annotations
+
+
+def oracle_queries() -> dict[str, str]:
+    return {}
