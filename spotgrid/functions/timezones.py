@@ -83,7 +83,7 @@ def window_end(market_day: Column | str) -> Column:
 def whole_steps(start: Column | str, end: Column | str, step_seconds: int | Column = SLOT_SECONDS) -> Column:
     """Whole steps between two instants, rounded down; 0 when ``end`` is not after ``start``."""
     span = F.unix_micros(_col(end)) - F.unix_micros(_col(start))
-    step = (step_seconds if isinstance(step_seconds, Column) else F.lit(step_seconds)) * F.lit(1_000_000)
+    step = (step_seconds if isinstance(step_seconds, Column) else F.lit(step_seconds)).cast("long") * F.lit(1_000_000)
     return F.when(span > 0, F.floor(span / step)).otherwise(F.lit(0)).cast("int")
 
 

@@ -342,3 +342,122 @@ def out_of_service_prices(spark: SparkSession, base_dir: str) -> DataFrame:
         .when(F.col("retired_on").isNotNull() & (F.col("market_day") > F.col("retired_on")), F.lit("after_retirement"))
     )
     return joined.select("zone", "market_day", status.alias("status"), "rows").where(F.col("status").isNotNull())
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables registered under their names.
+# ``stored`` is the per-key reduction every job starts from.
+STORED_PRICES_CTE = """
+stored AS (
+  SELECT zone, timestamp, price_eur_mwh, created_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY zone, timestamp ORDER BY created_at, price_eur_mwh) AS rn
+    FROM electricity_prices WHERE price_eur_mwh IS NOT NULL)
+  WHERE rn = 1)
+"""
+
+CONSUMER_PRICES_SQL = f"""
+WITH {STORED_PRICES_CTE}
+SELECT zone, timestamp, price_eur_mwh,
+  CAST(price_eur_mwh * 0.1 AS DECIMAL(21,7)) AS price_cent_kwh,
+  CAST(price_eur_mwh * 0.1 * 1.255 AS DECIMAL(28,13)) AS price_vat_cent_kwh,
+  created_at
+FROM stored
+"""
+
+DAILY_PRICES_SQL = f"""
+WITH {STORED_PRICES_CTE}
+SELECT zone,
+  timezone('Europe/Helsinki', date_trunc('day', timezone('Europe/Helsinki', timestamp))) AS bucket_day,
+  avg(price_eur_mwh * 0.1)::DOUBLE AS avg_price_cent_kwh,
+  avg(price_eur_mwh * 0.1 * 1.255)::DOUBLE AS avg_price_vat_cent_kwh,
+  count(*) AS intervals
+FROM stored GROUP BY ALL
+"""
+
+MONTHLY_PRICES_SQL = f"""
+WITH {STORED_PRICES_CTE}
+SELECT zone,
+  timezone('Europe/Helsinki', date_trunc('month', timezone('Europe/Helsinki', timestamp))) AS bucket_month,
+  avg(price_eur_mwh * 0.1)::DOUBLE AS avg_price_cent_kwh,
+  avg(price_eur_mwh * 0.1 * 1.255)::DOUBLE AS avg_price_vat_cent_kwh,
+  count(*) AS intervals
+FROM stored GROUP BY ALL
+"""
+
+PRICES_BETWEEN_SQL = f"""
+WITH {STORED_PRICES_CTE}
+SELECT zone, timestamp, price_eur_mwh,
+  CAST(round(price_eur_mwh * 0.1 * 1.255, 2) AS DECIMAL(18,2)) AS price_vat_cent_kwh, created_at
+FROM stored
+WHERE timestamp >= TIMESTAMPTZ '2026-03-09 00:00:00+00' AND timestamp < TIMESTAMPTZ '2026-03-10 00:00:00+00'
+ORDER BY timestamp, zone
+"""
+
+HOURLY_PRICES_SQL = f"""
+WITH {STORED_PRICES_CTE}
+SELECT zone, to_timestamp(floor(epoch(timestamp) / 3600) * 3600) AS hour_start,
+  avg(price_eur_mwh)::DOUBLE AS avg_price_eur_mwh, count(*) AS quarter_hours
+FROM stored GROUP BY ALL
+"""
+
+DAILY_PRICE_RANGE_SQL = f"""
+WITH {STORED_PRICES_CTE},
+b AS (SELECT *, timezone('Europe/Helsinki', date_trunc('day', timezone('Europe/Helsinki', timestamp))) AS bucket_day FROM stored)
+SELECT zone, bucket_day,
+  min(price_eur_mwh) AS min_price, arg_min(timestamp, (price_eur_mwh, timestamp)) AS min_at,
+  max(price_eur_mwh) AS max_price, arg_min(timestamp, (-price_eur_mwh, timestamp)) AS max_at
+FROM b GROUP BY ALL
+"""
+
+NEGATIVE_PRICE_INTERVALS_SQL = f"""
+WITH {STORED_PRICES_CTE}
+SELECT zone,
+  timezone('Europe/Helsinki', date_trunc('month', timezone('Europe/Helsinki', timestamp))) AS bucket_month,
+  count(*) AS intervals, count(*) FILTER (WHERE price_eur_mwh < 0) AS negative,
+  count(*) FILTER (WHERE price_eur_mwh = 0) AS zero, min(price_eur_mwh) AS min_price
+FROM stored GROUP BY ALL
+"""
+
+PRICE_PROFILE_BY_HOUR_SQL = f"""
+WITH {STORED_PRICES_CTE}
+SELECT zone,
+  timezone('Europe/Helsinki', date_trunc('month', timezone('Europe/Helsinki', timestamp))) AS bucket_month,
+  CAST(hour(timezone('Europe/Helsinki', timestamp)) AS INTEGER) AS local_hour,
+  avg(price_eur_mwh * 0.1 * 1.255)::DOUBLE AS avg_price_vat_cent_kwh, count(*) AS intervals
+FROM stored GROUP BY ALL
+"""
+
+ROLLING_WEEKLY_MEAN_SQL = f"""
+WITH daily AS ({DAILY_PRICES_SQL}),
+d AS (SELECT *, CAST(timezone('Europe/Helsinki', bucket_day) AS DATE) AS local_day FROM daily)
+SELECT a.zone, a.bucket_day, a.avg_price_vat_cent_kwh,
+  avg(b.avg_price_vat_cent_kwh) AS weekly_mean_vat_cent_kwh, CAST(count(*) AS INTEGER) AS days_in_window
+FROM d a JOIN d b ON a.zone = b.zone AND b.local_day BETWEEN a.local_day - 6 AND a.local_day
+GROUP BY a.zone, a.bucket_day, a.avg_price_vat_cent_kwh
+"""
+
+ZONE_DAILY_RANKING_SQL = f"""
+WITH daily AS ({DAILY_PRICES_SQL})
+SELECT bucket_day,
+  CAST(row_number() OVER (PARTITION BY bucket_day ORDER BY avg_price_vat_cent_kwh, zone) AS INTEGER) AS rank,
+  zone, avg_price_vat_cent_kwh, count(*) OVER (PARTITION BY bucket_day) AS zones_that_day
+FROM daily WHERE intervals >= 92
+"""
+
+KEY_VIOLATIONS_SQL = """
+SELECT zone, timestamp, count(*) AS row_count,
+  count(*) FILTER (WHERE price_eur_mwh IS NULL) AS null_prices,
+  count(DISTINCT price_eur_mwh) AS distinct_prices
+FROM electricity_prices GROUP BY ALL
+HAVING count(*) > 1 OR count(*) FILTER (WHERE price_eur_mwh IS NULL) > 0
+"""
+
+OUT_OF_SERVICE_PRICES_SQL = f"""
+WITH {STORED_PRICES_CTE},
+d AS (SELECT zone, CAST(timezone('Europe/Brussels', timestamp) AS DATE) AS market_day, count(*) AS rows
+      FROM stored GROUP BY ALL),
+s AS (SELECT d.*, CASE WHEN z.zone IS NULL THEN 'unknown_zone'
+                       WHEN d.market_day < z.first_market_day THEN 'before_start'
+                       WHEN z.retired_on IS NOT NULL AND d.market_day > z.retired_on THEN 'after_retirement' END AS status
+      FROM d LEFT JOIN bidding_zones z ON d.zone = z.zone)
+SELECT zone, market_day, status, rows FROM s WHERE status IS NOT NULL
+"""
