@@ -22,7 +22,6 @@ SLOT_SECONDS = 900
 # First market day the price service publishes quarter-hour prices for.
 FIRST_MARKET_DAY = "2025-10-02"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -31,7 +30,8 @@ def _col(c: Column | str) -> Column:
 
 def utc_wall_clock(ts: Column | str) -> Column:
     """The UTC wall clock of an instant, as a ``timestamp_ntz``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _EPOCH_NTZ)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), epoch)
 
 
 def local_wall_clock(ts: Column | str, tz: str) -> Column:
