@@ -148,7 +148,7 @@ def cheapest_block(
     aggregates, so a zone with very many rows is combined map-side, never sorted in one task.
     """
     rows = _upcoming(spark, base_dir, as_of, tz)
-    step = F.lit(SLOT_SECONDS * 1_000_000)
+    step = F.lit(SLOT_SECONDS * 1_000_000).cast("long")
     offsets = F.sequence(F.lit(0), F.lit(k - 1))
     contributions = rows.select(
         "zone",
