@@ -23,9 +23,9 @@ from ..sources import tables
 from ..sources.documents import header_columns, parse_documents
 
 
-def documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Decoded landed documents of ``base_dir``, one row per ``doc_id``."""
-    return decode_documents(tables.market_documents(spark, base_dir))
+def documents(spark: SparkSession, base_dir: str, distinct: bool = True) -> DataFrame:
+    """Decoded landed documents of ``base_dir``, one row per ``doc_id`` unless ``distinct=False``."""
+    return decode_documents(tables.market_documents(spark, base_dir), distinct)
 
 
 def decode_points(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -244,7 +244,7 @@ def daily_vat_prices_from_documents(
 
     Per zone and market day the latest document with clipped rows is used, complete or not.
     """
-    docs = documents(spark, base_dir).where("actual_rows > 0")
+    docs = documents(spark, base_dir, distinct=False).where("actual_rows > 0")
     chosen = choose_latest_per_day(docs, ["clipped"])
     rows = chosen.select("zone", F.explode("clipped").alias("r")).select(
         "zone", F.col("r.timestamp").alias("timestamp"), F.col("r.price_eur_mwh").alias("price_eur_mwh")
