@@ -8,7 +8,7 @@ carries only the compact columns a job uses, never the XML text; Catalyst prunes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.documents import parse_documents
@@ -53,15 +53,21 @@ def latest_first(fetched_at: str = "fetched_at", doc_id: str = "doc_id"):
     return F.struct(F.col(fetched_at), F.col(doc_id))
 
 
-def choose_latest_per_day(docs: DataFrame, value_cols: list[str]) -> DataFrame:
+def choose_latest_per_day(docs: DataFrame, value_cols: list[str], eligible: Column | None = None) -> DataFrame:
     """Per zone and market day, the chosen document's ``value_cols``: latest fetch, larger id.
 
     An aggregate rather than a window, so that a zone-day fetched very often is combined
-    map-side before the shuffle instead of landing in one task.
+    map-side before the shuffle instead of landing in one task. Only documents meeting
+    ``eligible`` compete, and zone-days without one give no row. The condition is applied inside
+    the aggregate, not as a filter before it: over undeduplicated documents, a filter on a
+    decoded column would be pushed beneath the decode and parse each document again for every
+    reference to it.
     """
-    chosen = F.max_by(F.struct("doc_id", "fetched_at", *value_cols), latest_first())
+    order = latest_first() if eligible is None else F.when(eligible, latest_first())
+    chosen = F.max_by(F.struct("doc_id", "fetched_at", *value_cols), order)
     return (
         docs.groupBy("zone", "market_day")
         .agg(chosen.alias("_c"))
+        .where(F.col("_c").isNotNull())
         .select("zone", "market_day", *[F.col("_c")[c].alias(c) for c in ["doc_id", "fetched_at", *value_cols]])
     )

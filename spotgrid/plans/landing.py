@@ -244,8 +244,8 @@ def daily_vat_prices_from_documents(
 
     Per zone and market day the latest document with clipped rows is used, complete or not.
     """
-    docs = documents(spark, base_dir, distinct=False).where("actual_rows > 0")
-    chosen = choose_latest_per_day(docs, ["clipped"])
+    docs = documents(spark, base_dir, distinct=False)
+    chosen = choose_latest_per_day(docs, ["clipped"], eligible=F.col("actual_rows") > 0)
     rows = chosen.select("zone", F.explode("clipped").alias("r")).select(
         "zone", F.col("r.timestamp").alias("timestamp"), F.col("r.price_eur_mwh").alias("price_eur_mwh")
     )
