@@ -7,7 +7,7 @@ The join never looks at all pairs, nor at all pairs of a group:
    the same band or in neighbouring ones. A *tile* is one key in one band (a set is in two bands'
    tiles). There are so many keys that a pair at the threshold shares no tile with a probability
    of 10^-9; then only, a link could be lost.
-3. In each tile, every document is compared with the tile's smallest id. Components of these links
+3. In each tile, every document is compared with the one that shares tiles with most others. Components of these links
    join most copies of a group, with one comparison for each document and tile.
 4. What remains are tiles that still hold several components. There, every document outside the
    tile's largest component is compared with the documents of the other components. Pairs inside a
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import functools
 import math
+import operator
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 
 from ..sources.scratch import stored
 from .components import connected_components
-from .shingles import MinHash, bitmap, keys_needed, shingle_set
+from .shingles import BITMAP_LONGS, MinHash, bitmap, keys_needed, shingle_set
 from .words import broadcast_if_small
 
 ROWS_IN_KEY = 5
@@ -65,6 +66,7 @@ def _signatures(words: int, percent: int):
                     "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
                     "same": pa.array([xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in sets], pa.binary()),
                     "keys": _lists([minhash.keys(x) if len(x) else nothing for x in sets]),
+                    "bits": _lists([bitmap(x) for x in sets]),
                 }
             )
 
@@ -133,13 +135,13 @@ def ngram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     signed = stored(
-        texts.mapInArrow(_signatures(words, percent), "doc_id long, n_shingles long, same binary, keys array<long>"),
+        texts.mapInArrow(_signatures(words, percent), "doc_id long, n_shingles long, same binary, keys array<long>, bits array<long>"),
         "signatures",
     )
     firsts = stored(
         signed.where("same is not null and doc_id is not null")
         .groupBy("same")
-        .agg(F.min("doc_id").alias("first"), F.min_by(F.struct("n_shingles", "keys"), "doc_id").alias("s"))
+        .agg(F.min("doc_id").alias("first"), F.min_by(F.struct("n_shingles", "keys", "bits"), "doc_id").alias("s"))
         .select("same", "first", "s.*"),
         "distinct-sets",
     )
@@ -148,10 +150,14 @@ def ngram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
     tiles = firsts.select("first", "n_shingles", F.explode("keys").alias("key"), band.alias("band")).select(
         F.explode(F.array(F.xxhash64("key", "band"), F.xxhash64("key", F.col("band") + 1))).alias("tile"), "first", "n_shingles"
     )
-    leaders = tiles.groupBy("tile").agg(F.min("first").alias("leader"), F.max("first").alias("last")).where("leader < last")
-    members = stored(tiles.join(leaders.select("tile", "leader"), "tile"), "tiles")
+    shared = tiles.groupBy("tile").agg(F.min("first").alias("low"), F.max("first").alias("high"), F.count("*").alias("size"))
+    members = stored(tiles.join(shared.where("low < high").select("tile", "size"), "tile"), "tiles")
+    # The document that meets most others is closest to the middle of its group.
+    met = members.groupBy("first").agg(F.sum("size").alias("met"))
+    leaders = members.join(met, "first").groupBy("tile").agg(F.max_by("first", F.struct("met", "first")).alias("leader"))
+    pairs = members.join(leaders, "tile").where("first <> leader")
     edges = _links(
-        members.where("leader < first").select(F.col("first").alias("a"), F.col("leader").alias("b")).distinct(),
+        pairs.select(F.greatest("first", "leader").alias("a"), F.least("first", "leader").alias("b")).distinct(),
         texts, words, percent,
     )
     found = stored(connected_components(edges), "components")
@@ -163,14 +169,22 @@ def ngram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
     placed = stored(placed.join(mixed.select("tile"), "tile", "left_semi"), "mixed-tiles")
     parts = placed.groupBy("tile", "component").count()
     main = parts.groupBy("tile").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+    maps = firsts.select("first", *[F.get("bits", F.lit(i)).alias(f"bits_{i}") for i in range(BITMAP_LONGS)])
+    placed = placed.join(maps, "first")
     others = placed.join(main, "tile").where("component <> main").select(
-        "tile", F.col("first").alias("a"), F.col("n_shingles").alias("a_size"), F.col("component").alias("a_component"), "main"
+        "tile", F.col("first").alias("a"), F.col("n_shingles").alias("a_size"), F.col("component").alias("a_component"), "main",
+        *[F.col(f"bits_{i}").alias(f"a_bits_{i}") for i in range(BITMAP_LONGS)],
     )
-    sizes = 100 * F.least("a_size", "n_shingles") >= percent * F.greatest("a_size", "n_shingles")
+    both = F.col("a_size") + F.col("n_shingles")
+    differ = functools.reduce(
+        operator.add, [F.bit_count(F.col(f"bits_{i}").bitwiseXOR(F.col(f"a_bits_{i}"))) for i in range(BITMAP_LONGS)]
+    )
+    # Half of (both - differ) members are shared at most, so the union has half of (both + differ).
+    bound = 100 * (both - differ) >= percent * (both + differ)
     once = (F.col("component") == F.col("main")) | (F.col("a") > F.col("first"))
     rest = (
         others.join(placed, "tile")
-        .where((F.col("a_component") != F.col("component")) & sizes & once)
+        .where((F.col("a_component") != F.col("component")) & once & bound)
         .select(F.greatest("a", "first").alias("a"), F.least("a", "first").alias("b"))
         .distinct()
     )

@@ -56,7 +56,12 @@ class MinHash:
         return (mixed ^ self.place) * _MIX
 
 
-def bitmap(members: np.ndarray, bits: int = 2048) -> np.ndarray:
-    """``bits`` bits, each telling whether an odd number of members falls on it."""
+#: 64-bit numbers in a bitmap.
+BITMAP_LONGS = 16
+
+
+def bitmap(members: np.ndarray) -> np.ndarray:
+    """A bitmap that tells for each bit whether an odd number of members falls on it."""
+    bits = 64 * BITMAP_LONGS
     count = np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
-    return np.packbits((count & 1).astype(np.uint8))
+    return np.packbits((count & 1).astype(np.uint8)).view(np.uint64)
