@@ -34,9 +34,9 @@ def _running(words: Column) -> Column:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """doc_id, line number from 0, and words (in lower case) of every line that may go."""
+    """doc_id, line number from 0, and words (between spaces, in lower case) of lines that may go."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    words = F.array_remove(F.split(F.lower("text"), r"\s+"), "")
+    words = F.array_remove(F.split(F.lower("text"), " "), "")
     return lines.select("doc_id", "line", words.alias("words")).where(F.size("words") >= LEAST_WORDS)
 
 
@@ -62,7 +62,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "line")
     size = F.size("words")
     halves = [
-        F.xxhash64(F.lit(end), half, F.slice(F.reverse("words") if end else F.col("words"), 1, half))
+        F.xxhash64(F.lit(end), half, F.slice("words", size - half + 1 if end else F.lit(1), half))
         for half in (F.floor(size / 2).cast("int"), F.floor((size - 1) / 2).cast("int"))
         for end in (0, 1)
     ]
