@@ -49,7 +49,7 @@ def allocate(leaves: DataFrame, budget: float, tree: tuple[str, ...], weights: d
         given = [(*[str(x) for x in k], float(w)) for k, w in weights.items() if len(k) == depth]
         kinds = ", ".join([f"`{c}` string" for c in path] + ["given double"])
         nodes = nodes.join(F.broadcast(spark.createDataFrame(given, kinds)), path, "left")
-        part = F.col("tokens") / F.sum("tokens").over(siblings)
+        part = F.coalesce(F.try_divide("tokens", F.sum("tokens").over(siblings)), F.lit(0.0))
         nodes = nodes.withColumn("weight", F.greatest(F.coalesce("given", F.pow(part, F.lit(smoothing))), F.lit(1e-12)))
         nodes = nodes.withColumn("room", F.col("tokens") * max_epochs)
         # Siblings fill up in the order of room for their weight.
@@ -77,8 +77,8 @@ def mix_sources(
     and ``epoch`` (from 1) and ``n_words`` in place of any such columns.
 
     ``budget`` is the size of the mix as a part of all words of ``documents``. A null in the tree's
-    columns counts as an empty name. Documents without words are in every whole epoch. Repeated rows are
-    taken together.
+    columns counts as an empty name. Documents without words are in every whole epoch, or in the mix
+    once if their leaf has no words at all. Repeated rows are taken together.
     """
     names = [f"_{c}" for c in tree]
     order = F.xxhash64(F.lit(seed), "doc_id", "text")

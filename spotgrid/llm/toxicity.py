@@ -1,9 +1,10 @@
 """Toxicity scores from a logistic regression learned by FTRL-proximal.
 
 A text's features are its distinct single words, word pairs and pairs with one word between, and
-the beginnings of its words, which inflected forms share, all hashed to ``SLOTS`` weights. FTRL-proximal gives each weight its own learning rate and keeps it at
-exactly zero until the evidence outweighs the L1 penalty, so the model is a short list of weights
-that is small enough to send to every executor, whatever the corpus.
+the beginnings of its words, which inflected forms share, all hashed to ``SLOTS`` weights.
+FTRL-proximal gives each weight its own learning rate and keeps it at exactly zero until the
+evidence outweighs the L1 penalty, so the model is a short list of weights that is small enough to
+send to every executor, whatever the corpus.
 
 The model is learned in one task from at most ``MAX_LABELLED`` labelled documents, those with the
 smallest hashes of their ids. Every document is scored, over its whole text.
@@ -135,9 +136,12 @@ def learned_on(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score under 0.5, with all their columns."""
+    """The documents that score 0.5 or less, with all their columns.
+
+    A score of exactly 0.5, which every document gets without labels, says nothing.
+    """
     scores = score_toxicity(documents.select("doc_id", "text"), learned_on(documents, labels))
-    toxic = stored(scores.where("score >= 0.5").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text")), "toxic")
+    toxic = stored(scores.where("score > 0.5").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text")), "toxic")
     same = documents["doc_id"].eqNullSafe(toxic["_id"]) & (F.xxhash64(documents["text"]) == toxic["_text"])
     return documents.join(broadcast_if_small(toxic.distinct()), same, "left_anti")
 
