@@ -9,6 +9,7 @@ back into instants with ``make_timestamp(..., tz)``.
 from __future__ import annotations
 
 from datetime import date, datetime, timezone
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -109,6 +110,11 @@ def as_instant(value: datetime | str) -> datetime:
     return value if value.tzinfo is not None else value.replace(tzinfo=timezone.utc)
 
 
+def market_month(value: datetime | str) -> date:
+    """The first day of the market month that an instant falls in."""
+    return as_instant(value).astimezone(ZoneInfo(MARKET_TZ)).date().replace(day=1)
+
+
 def instant_lit(value: datetime | str) -> Column:
     """A literal instant; naive values and text without an offset are read as UTC."""
     return F.lit(as_instant(value))

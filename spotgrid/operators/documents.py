@@ -17,20 +17,6 @@ from .curves import curve_columns
 DOCUMENT_KEYS = ["doc_id", "zone", "market_day", "fetched_at"]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores when its scan gives fewer partitions than cores.
-
-    Decoding is CPU-bound per row; a landing area of a few large files would otherwise decode
-    in a handful of tasks. The spread hashes ``doc_id``, so the later removal of landed copies
-    reuses it instead of shuffling again. A large input already has many splits and is left
-    alone: its XML text is never shuffled.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, "doc_id") if df.rdd.getNumPartitions() < cores else df
-
-
 def decode_documents(landed: DataFrame, distinct: bool = True) -> DataFrame:
     """Parse, decode and check landed documents.
 
@@ -38,7 +24,7 @@ def decode_documents(landed: DataFrame, distinct: bool = True) -> DataFrame:
     insensitive to identical copies (picking the latest document of a zone-day) pass
     ``distinct=False`` and save that shuffle.
     """
-    decoded = curve_columns(parse_documents(spread(landed)))
+    decoded = curve_columns(parse_documents(landed))
     return decoded.dropDuplicates(["doc_id"]) if distinct else decoded
 
 

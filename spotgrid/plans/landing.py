@@ -58,7 +58,8 @@ def series_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 def slot_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quarter-hour slots 1..n of every accepted series of a valid document."""
     series = explode_rows(
-        documents(spark, base_dir), "series", ["series_index", "period_start", "slot_count", "accepted"], keys=["doc_id"]
+        documents(spark, base_dir).where("NOT malformed"), "series",
+        ["series_index", "period_start", "slot_count", "accepted"], keys=["doc_id"],
     ).where("accepted AND slot_count IS NOT NULL")
     slots = series.select(
         "doc_id",

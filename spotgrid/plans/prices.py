@@ -23,6 +23,7 @@ from ..functions.timezones import (
     local_month_bucket,
     local_wall_clock,
     market_day_of,
+    market_month,
 )
 from ..operators.prices import consumer_view, rounded_view, stored_prices
 from ..sources import tables
@@ -36,6 +37,19 @@ def _stored(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored_prices(tables.electricity_prices(spark, base_dir))
 
 
+def _span(spark: SparkSession, base_dir: str, start: datetime | str, end: datetime | str | None = None) -> DataFrame:
+    """Stored prices with ``start <= timestamp < end``.
+
+    The table is stored by market month, so the months of the bounds limit which files are opened.
+    """
+    prices = tables.electricity_prices(spark, base_dir).where(
+        (F.col("timestamp") >= instant_lit(start)) & (F.col("market_month") >= F.lit(market_month(start)))
+    )
+    if end is not None:
+        prices = prices.where((F.col("timestamp") < instant_lit(end)) & (F.col("market_month") <= F.lit(market_month(end))))
+    return stored_prices(prices)
+
+
 def _now() -> datetime:
     return datetime.now().astimezone()
 
@@ -80,10 +94,7 @@ def prices_between(
     The bounds are literals on the scanned column, so they reach the Parquet scan as pushed
     filters before the per-key reduction.
     """
-    prices = tables.electricity_prices(spark, base_dir).where(
-        (F.col("timestamp") >= instant_lit(start)) & (F.col("timestamp") < instant_lit(end))
-    )
-    return rounded_view(stored_prices(prices), vat_percentage).orderBy("timestamp", "zone")
+    return rounded_view(_span(spark, base_dir, start, end), vat_percentage).orderBy("timestamp", "zone")
 
 
 def today_start(as_of: datetime | str | None, tz: str) -> datetime:
@@ -96,9 +107,7 @@ def today_start(as_of: datetime | str | None, tz: str) -> datetime:
 
 
 def _upcoming(spark: SparkSession, base_dir: str, as_of, tz: str) -> DataFrame:
-    start = today_start(as_of, tz)
-    prices = tables.electricity_prices(spark, base_dir).where(F.col("timestamp") >= F.lit(start))
-    return stored_prices(prices)
+    return _span(spark, base_dir, today_start(as_of, tz))
 
 
 def upcoming_prices(
@@ -176,10 +185,9 @@ def current_price(
 ) -> DataFrame:
     """The price in force at ``as_of`` (default now) in every zone that has one."""
     moment = as_instant(as_of) if as_of is not None else _now()
-    prices = tables.electricity_prices(spark, base_dir).where(
-        (F.col("timestamp") <= F.lit(moment)) & (F.col("timestamp") > F.lit(moment - timedelta(seconds=SLOT_SECONDS)))
-    )
-    return rounded_view(stored_prices(prices), vat_percentage).select(
+    tick = timedelta(microseconds=1)
+    rows = _span(spark, base_dir, moment - timedelta(seconds=SLOT_SECONDS) + tick, moment + tick)
+    return rounded_view(rows, vat_percentage).select(
         "zone", "timestamp", "price_eur_mwh", "price_vat_cent_kwh"
     )
 

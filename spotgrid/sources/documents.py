@@ -26,7 +26,7 @@ DOCUMENT_SCHEMA = (
     "_corrupt_record STRING"
 )
 
-XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "ignoreSurroundingSpaces": "true"}
+XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "ignoreSurroundingSpaces": "true", "ignoreNamespace": "true"}
 
 # Local name of the root element: skips the XML declaration, processing instructions,
 # comments and a doctype, then reads the first start tag without its namespace prefix.
@@ -34,6 +34,13 @@ ROOT_NAME_PATTERN = (
     r"^\s*(?:<\?.*?\?>\s*|<!--.*?-->\s*|<!DOCTYPE[^>]*>\s*)*<(?:[A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*)"
 )
 
+# One whole document: after the end of the first element only comments and instructions follow.
+# The parser itself stops reading there.
+WHOLE_DOCUMENT_PATTERN = (
+    r"(?s)^\s*(?><\?.*?\?>\s*|<!--.*?-->\s*|<!DOCTYPE[^>]*>\s*)*+<([\w.:\-]++)[^>]*?(?:/>|>(?>.*?</\1\s*>))"
+    r"\s*(?><!--.*?-->\s*|<\?.*?\?>\s*)*+$"
+)
+
 
 def array_len(arr: Column) -> Column:
     """Length of an array, 0 for NULL, whatever the session's ANSI and legacy settings."""
@@ -52,7 +59,7 @@ def parse_documents(documents: DataFrame, xml_col: str = "xml") -> DataFrame:
     ``doc`` is NULL for documents that are absent or not well-formed.
     """
     xml = F.col(xml_col)
-    parsed = documents.withColumn("_parsed", F.from_xml(xml, DOCUMENT_SCHEMA, XML_OPTIONS))
+    parsed = documents.withColumn("_parsed", F.from_xml(F.when(xml.rlike(WHOLE_DOCUMENT_PATTERN), xml), DOCUMENT_SCHEMA, XML_OPTIONS))
     well_formed = xml.isNotNull() & F.col("_parsed").isNotNull() & F.col("_parsed._corrupt_record").isNull()
     return (
         parsed.withColumn("well_formed", well_formed)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +23,7 @@ def shared_root(spark: SparkSession) -> str:
     a machine-local folder would lose data, so there the setting is required.
     """
     context = spark.sparkContext
-    root = context.getConf().get("spark.checkpoint.dir")
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
     if context.master.startswith("local") and not context.master.startswith("local-cluster"):
@@ -32,11 +34,25 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path; Spark removes the folder when its driver ends."""
     folder = f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    files, path = file_system(spark, folder)
+    files.deleteOnExit(path)
     return folder
 
 
+def file_system(spark: SparkSession, folder: str):
+    """The file system that holds ``folder``, and its path there."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def read_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The Parquet files of ``folder``; no rows if nothing has been written there yet."""
+    files, path = file_system(spark, folder)
+    if not files.exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` written once as Parquet in the shared folder and read back.
 
@@ -46,3 +62,16 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     folder = scratch_dir(spark, name)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextlib.contextmanager
+def staged(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``rows`` stored as by ``stored`` while a ``with`` block runs; the folder goes after it."""
+    spark = rows.sparkSession
+    folder = scratch_dir(spark, name)
+    try:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        files, path = file_system(spark, folder)
+        files.delete(path, True)

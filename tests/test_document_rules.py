@@ -1,5 +1,6 @@
 """The document rules, each on a small document built by the test."""
 
+import re
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -147,21 +148,33 @@ def test_padded_values_and_long_decimals(spark):
 
 def generated_sample_day():
     """Two consecutive series like a real response: the day with gaps, then the next full day."""
-    missing = {2, 3, 4, 8, 13, 87, 88}
+    missing = set(range(6, 96, 11))
     first = [(p, f"{5 + p * 0.25:.2f}") for p in range(1, 97) if p not in missing]
     second = [(p, f"{20 + p * 0.5:.2f}") for p in range(1, 97)]
     return document(
-        series(period("2026-03-13T23:00Z", "2026-03-14T23:00Z", first)),
-        series(period("2026-03-14T23:00Z", "2026-03-15T23:00Z", second)),
+        series(period("2026-01-20T23:00Z", "2026-01-21T23:00Z", first)),
+        series(period("2026-01-21T23:00Z", "2026-01-22T23:00Z", second)),
     )
 
 
 def test_sample_day_gives_96_unique_rows_in_window(spark):
-    row = one(spark, generated_sample_day())
+    row = one(spark, generated_sample_day(), date(2026, 1, 21))
     assert len(row.deduped) == 192
     stamps = [r.timestamp.astimezone(UTC) for r in row.clipped]
     assert len(stamps) == 96 and len(set(stamps)) == 96
-    assert min(stamps) == datetime(2026, 3, 13, 23, tzinfo=UTC)
-    assert max(stamps) == datetime(2026, 3, 14, 22, 45, tzinfo=UTC)
+    assert min(stamps) == datetime(2026, 1, 20, 23, tzinfo=UTC)
+    assert max(stamps) == datetime(2026, 1, 21, 22, 45, tzinfo=UTC)
     assert set(row.clipped[0].asDict()) >= {"timestamp", "price_eur_mwh"}
     assert row.passed
+
+
+def test_text_after_the_root_is_malformed(spark):
+    whole = document(series(period(H0, H1, [(1, 10)])))
+    rows = decode(spark, whole + "junk", whole + whole, whole + " <!-- end --> \n", whole + "<other/>")
+    assert [rows[i].reason == "malformed" for i in (1, 2, 3, 4)] == [True, True, False, True]
+
+
+def test_namespace_prefix_is_ignored(spark):
+    plain = document(series(period(H0, H1, [(1, 10)])))
+    prefixed = re.sub(r"<(/?)(?=[A-Za-z])", r"<\1m:", plain).replace("xmlns=", "xmlns:m=")
+    assert slots_of(one(spark, prefixed)) == slots_of(one(spark, plain)) == [10] * 4
