@@ -17,8 +17,8 @@ from itertools import chain, filterfalse
 
 import numpy as np
 
-#: Pieces remembered by one worker process, about 200 MB.
-REMEMBERED = 1_000_000
+#: Pieces remembered by one worker process, about 50 MB.
+REMEMBERED = 250_000
 #: Characters encoded at once.
 BATCH_CHARS = 2_000_000
 

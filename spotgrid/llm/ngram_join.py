@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from ..sources.scratch import stored
 from .components import connected_components
 from .shingles import BITMAP_LONGS, MinHash, bitmap, keys_needed, shingle_set
-from .words import broadcast_if_small
+from .words import broadcast_if_small, few_texts
 
 ROWS_IN_KEY = 5
 MISSED = 1e-9
@@ -58,7 +58,7 @@ def _signatures(words: int, percent: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         minhash = _minhash(percent)
         nothing = np.zeros(0, np.uint64)
-        for batch in batches:
+        for batch in few_texts(batches):
             sets = [shingle_set(text or b"", words) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_pydict(
                 {
@@ -75,7 +75,7 @@ def _signatures(words: int, percent: int):
 
 def _sets(words: int):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_texts(batches):
             sets = [shingle_set(text or b"", words) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_pydict(
                 {
@@ -92,9 +92,7 @@ def _similar(percent: int):
     """Of pairs with both sets, those with 100 * intersection >= percent * union."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in few_texts(batches):
             one, two = batch.column("a_members"), batch.column("b_members")
             sizes = np.diff(one.offsets.to_numpy()), np.diff(two.offsets.to_numpy())
             both = sizes[0].astype(np.int64) + sizes[1]

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.scratch import stored
-from .words import broadcast_if_small
+from .words import broadcast_if_small, few_texts
 
 SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS  # and one more for the base rate
@@ -70,11 +70,12 @@ def chance(total: float) -> float:
 
 
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = [
-        (np.append(np.unique(features(text)), SLOTS).astype(np.int32), label)
-        for batch in batches
-        for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist(), strict=True)
-    ]
+    rows: list[tuple[np.ndarray, int]] = []
+    for batch in few_texts(batches):
+        slots = [np.append(np.unique(features(text)), SLOTS).astype(np.int32) for text in batch.column("text").to_pylist()]
+        # Views of one large array, whose memory goes back to the system in the end.
+        packed = np.split(np.concatenate(slots), np.cumsum([len(x) for x in slots])[:-1])
+        rows += zip(packed, batch.column("label").to_pylist(), strict=True)
     model = Ftrl()
     for epoch in range(EPOCHS):
         for i in np.random.default_rng(epoch).permutation(len(rows)):
@@ -112,7 +113,7 @@ def score_toxicity(texts: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> Da
             dense.append(np.zeros(SLOTS + 1, np.float32))
             dense[0][slots] = weights
         weights = dense[0]
-        for batch in batches:
+        for batch in few_texts(batches):
             scores = []
             for text in batch.column("text").to_pylist():
                 slots = features(text)

@@ -3,12 +3,22 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Rows of a few numbers that are sent to every executor at most, about 64 MB.
 BROADCAST_ROWS = 2_000_000
+TEXTS_AT_ONCE = 500
+
+
+def few_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``TEXTS_AT_ONCE`` at most, to hold little in memory at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
 
 
 def lower_ascii(text: Column) -> Column:
