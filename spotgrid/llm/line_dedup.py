@@ -35,9 +35,9 @@ def _running(words: Column) -> Column:
 
 def _lines(documents: DataFrame) -> DataFrame:
     """doc_id, line number from 0, and words (between spaces, in lower case) of lines that may go."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    words = F.array_remove(F.split(F.lower("text"), " "), "")
-    return lines.select("doc_id", "line", words.alias("words")).where(F.size("words") >= LEAST_WORDS)
+    # Split before the lines become rows; after that, the condition on the size would split them again.
+    words = F.transform(F.split("text", "\n"), lambda line: F.array_remove(F.split(F.lower(line), " "), ""))
+    return documents.select("doc_id", F.posexplode(words).alias("line", "words")).where(F.size("words") >= LEAST_WORDS)
 
 
 def _one_word_apart(a: Column, b: Column) -> Column:
