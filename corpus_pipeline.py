@@ -16,9 +16,9 @@ from spotgrid.llm.token_files import token_file_digest
 from spotgrid.llm.toxicity import drop_toxic
 from spotgrid.sources.scratch import stored
 
-#: Sources are evened out a little. The mix is large enough that every document is in it at least
-#: once; small sources repeat some.
-BUDGET, SMOOTHING = 1.25, 0.9
+#: Sources are evened out a little, and small ones repeat some documents. The mix has ``BUDGET`` times
+#: the words, or more if it takes more to have every document of every source at least once.
+BUDGET, SMOOTHING, LEAST_EPOCHS = 1.25, 0.9, 1.0
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +34,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return mix_sources(with_domain(docs), budget=BUDGET, smoothing=SMOOTHING).select(*docs.columns)
+    mixed = mix_sources(with_domain(docs), budget=BUDGET, smoothing=SMOOTHING, least_epochs=LEAST_EPOCHS)
+    return mixed.select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ large a leaf is, no task sorts it, and texts are never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ..sources.scratch import stored
@@ -33,25 +33,48 @@ def with_domain(documents: DataFrame) -> DataFrame:
     return documents.withColumn("domain", F.coalesce(domain, F.lit("reference")))
 
 
+def _weighted(leaves: DataFrame, path: list[str], siblings: WindowSpec, weights: dict, smoothing: float, max_epochs: float) -> DataFrame:
+    """The nodes at ``path`` with ``tokens``, ``weight`` and ``room``, the most they can take."""
+    nodes = leaves.groupBy(*path).agg(F.sum("tokens").cast("double").alias("tokens"))
+    given = [(*[str(x) for x in k], float(w)) for k, w in weights.items() if len(k) == len(path)]
+    kinds = ", ".join([f"`{c}` string" for c in path] + ["given double"])
+    nodes = nodes.join(F.broadcast(leaves.sparkSession.createDataFrame(given, kinds)), path, "left")
+    part = F.coalesce(F.try_divide("tokens", F.sum("tokens").over(siblings)), F.lit(0.0))
+    nodes = nodes.withColumn("weight", F.greatest(F.coalesce("given", F.pow(part, F.lit(smoothing))), F.lit(1e-12)))
+    return nodes.withColumn("room", F.col("tokens") * max_epochs)
+
+
+def _siblings(parent: list[str]) -> WindowSpec:
+    return Window.partitionBy(*parent) if parent else Window.partitionBy(F.lit(0))
+
+
+def budget_for(leaves: DataFrame, epochs: float, tree: tuple[str, ...], weights: dict, smoothing: float, max_epochs: float) -> float:
+    """The smallest budget of which ``allocate`` gives every leaf ``epochs`` times its tokens.
+
+    From the leaves up: the node that needs most for its weight sets what its siblings get, unless
+    they are full before.
+    """
+    needs = leaves.select(*tree, (F.col("tokens") * float(min(epochs, max_epochs))).alias("need"))
+    for depth in range(len(tree), 0, -1):
+        path, parent = list(tree[:depth]), list(tree[: depth - 1])
+        nodes = _weighted(leaves, path, _siblings(parent), weights, smoothing, max_epochs).join(needs, path)
+        nodes = nodes.withColumn("level", F.max(F.col("need") / F.col("weight")).over(_siblings(parent)))
+        needs = nodes.groupBy(*parent).agg(F.sum(F.least("room", F.col("level") * F.col("weight"))).alias("need"))
+    return needs.first()[0] or 0.0
+
+
 def allocate(leaves: DataFrame, budget: float, tree: tuple[str, ...], weights: dict, smoothing: float, max_epochs: float) -> DataFrame:
     """``leaves`` (the tree's columns and ``tokens``) with ``share``, each leaf's part of ``budget``.
 
     ``weights`` maps paths from the root to weights among siblings. A node without one weighs its
     part of its siblings' tokens to the power ``smoothing``.
     """
-    spark = leaves.sparkSession
-    above = spark.createDataFrame([(float(budget),)], "share double")
+    above = leaves.sparkSession.createDataFrame([(float(budget),)], "share double")
     for depth in range(1, len(tree) + 1):
         path, parent = list(tree[:depth]), list(tree[: depth - 1])
-        siblings = Window.partitionBy(*parent) if parent else Window.partitionBy(F.lit(0))
-        nodes = leaves.groupBy(*path).agg(F.sum("tokens").cast("double").alias("tokens"))
+        siblings = _siblings(parent)
+        nodes = _weighted(leaves, path, siblings, weights, smoothing, max_epochs)
         nodes = nodes.join(above, parent) if parent else nodes.crossJoin(above)  # one row above the root
-        given = [(*[str(x) for x in k], float(w)) for k, w in weights.items() if len(k) == depth]
-        kinds = ", ".join([f"`{c}` string" for c in path] + ["given double"])
-        nodes = nodes.join(F.broadcast(spark.createDataFrame(given, kinds)), path, "left")
-        part = F.coalesce(F.try_divide("tokens", F.sum("tokens").over(siblings)), F.lit(0.0))
-        nodes = nodes.withColumn("weight", F.greatest(F.coalesce("given", F.pow(part, F.lit(smoothing))), F.lit(1e-12)))
-        nodes = nodes.withColumn("room", F.col("tokens") * max_epochs)
         # Siblings fill up in the order of room for their weight.
         order = siblings.orderBy(F.col("room") / F.col("weight"), *path)
         before = F.coalesce(F.sum("room").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
@@ -72,11 +95,13 @@ def mix_sources(
     smoothing: float = 0.7,
     max_epochs: float = 4.0,
     seed: int = 1,
+    least_epochs: float = 0.0,
 ) -> DataFrame:
     """The documents of a training mix with all their columns, a row for each time one is used,
     and ``epoch`` (from 1) and ``n_words`` in place of any such columns.
 
-    ``budget`` is the size of the mix as a part of all words of ``documents``. A null in the tree's
+    ``budget`` is the size of the mix as a part of all words of ``documents``. The mix becomes larger
+    if a leaf would get less than ``least_epochs`` times its words. A null in the tree's
     columns counts as an empty name. Documents without words are in every whole epoch, or in the mix
     once if their leaf has no words at all. Repeated rows are taken together.
     """
@@ -95,7 +120,9 @@ def mix_sources(
     )
     leaves = sums.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
-    shared = allocate(leaves, total * budget, tuple(names), weights or {}, smoothing, max_epochs)
+    rules = tuple(names), weights or {}, smoothing, max_epochs
+    least = budget_for(leaves, least_epochs, *rules) if least_epochs else 0.0
+    shared = allocate(leaves, max(total * budget, least), *rules)
     epochs = F.coalesce(F.floor(F.try_divide(F.col("share"), F.col("tokens")) + 1e-9), F.lit(1))
     # Each epoch flips the hashes' bits in its own way, which gives it an order of its own.
     shared = stored(
