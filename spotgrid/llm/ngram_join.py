@@ -201,11 +201,24 @@ def ngram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
 def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The document with the smallest id of each component, with all its columns.
 
-    Documents without words and rows without an id stay.
+    Rows that share an id but not the text are documents of their own; of rows that share both, one
+    stays. Documents without words and rows without an id stay.
     """
-    found = ngram_components(documents, words, percent).where("component_id < doc_id").select(F.col("doc_id").alias("_id"))
-    copies = stored(found.distinct(), "copies")
-    return documents.join(broadcast_if_small(copies), F.col("doc_id") == F.col("_id"), "left_anti")
+    rows = documents.withColumn("_row", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    ids = stored(rows.where("doc_id is not null").groupBy("_row").agg(F.min("doc_id").alias("_id"), F.count("*").alias("_times")), "row-ids")
+    found = ngram_components(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent)
+    found = stored(found.select(F.col("doc_id").alias("_row"), "component_id").distinct().join(ids, "_row"), "row-components")
+    place = F.struct("_id", "_row")
+    groups = found.groupBy("component_id").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    groups = stored(groups.select("component_id", "first"), "copied-groups")
+    copies = stored(found.join(broadcast_if_small(groups), "component_id").where(place > F.col("first")).select("_row"), "copies")
+    kept = rows.join(broadcast_if_small(copies), "_row", "left_anti")
+    repeated = stored(ids.where("_times > 1").select("_row"), "repeated-rows")
+    if not repeated.isEmpty():
+        repeated = broadcast_if_small(repeated)
+        once = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+        kept = kept.join(repeated, "_row", "left_anti").unionByName(once)
+    return kept.select(*documents.columns)
 
 
 def ngram_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -62,9 +62,16 @@ def test_one_document_of_each_group_stays(spark):
     kept = one_of_each_group(rows)
     assert kept.columns == rows.columns
     ids = [r.doc_id for r in kept.collect()]
-    assert sorted(i for i in ids if i is not None) == sorted([0, 3] + [i for i, *_ in ODD if i is not None])
+    assert sorted(i for i in ids if i is not None) == sorted({0, 3} | {i for i, *_ in ODD if i is not None})
     assert ids.count(None) == 1
 
 
+def test_rows_that_share_an_id_go_only_with_their_own_text(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(50)) for c in "vw")
+    rows = [(1, one), (2, one + " more"), (2, two), (3, two), (4, "quite another text"), (4, "quite another text")]
+    kept = one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == [(1, one), (2, two), (4, "quite another text")]
+
+
 def test_empty_table(spark):
     assert ngram_components(spark.createDataFrame([], DOCUMENTS)).collect() == []
