@@ -1,11 +1,13 @@
 """Document fingerprints that tell how two versions differ: invertible Bloom lookup sketches.
 
-A text is a set of paragraphs, cut into pieces of ``PIECE`` words (single words in short texts).
+A text is a set of pieces, each a word and the word before it. They are the same for texts of any
+length, so any two texts can be compared, and an added word doesn't change the pieces after it.
 A sketch adds each piece's digest to three of its cells, which hold a count and the XOR of
 digests and of their checksums. Subtracting two sketches cancels what the texts share. A cell left
 with one digest reveals it, and taking it out of its other cells reveals more: peeling recovers all
-differences if the cells suffice. If not, both versions are sketched again with ``GROWTH`` times
-the cells. Whole batches of documents are sketched and peeled at once, side by side in one table.
+differences if the cells suffice. If not, both versions are sketched again with as many cells as the
+spread of the counts suggests, and ``GROWTH`` times as many at least. Whole batches of documents are
+sketched and peeled at once, side by side in one table.
 """
 
 from __future__ import annotations
@@ -19,11 +21,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-PIECE, SHORT_TEXT = 8, 64
 CELLS, GROWTH = 12, 3
 
-_ODD = np.random.default_rng(7).integers(0, 1 << 63, PIECE + 4, np.uint64) | np.uint64(1)
-_TEXTS_AT_ONCE = 500
+_ODD = np.random.default_rng(7).integers(0, 1 << 63, 8, np.uint64) | np.uint64(1)
+_TEXTS_AT_ONCE = 100
 
 
 def _mixed(values: np.ndarray, factor: np.uint64) -> np.ndarray:
@@ -33,19 +34,11 @@ def _mixed(values: np.ndarray, factor: np.uint64) -> np.ndarray:
 
 def digests(text: str | None) -> np.ndarray:
     """A digest of each piece. The second of equal pieces gets a digest of its own, and so on."""
-    paragraphs = [p.split() for p in (text or "").encode("utf-8", "replace").split(b"\n")]
-    words = [word for p in paragraphs for word in p]
+    words = (text or "").encode("utf-8", "replace").split()
     if not words:
         return np.zeros(0, np.uint64)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    if len(words) >= SHORT_TEXT:
-        starts, at = [], 0
-        for p in paragraphs:
-            starts += range(at, at + len(p), PIECE)
-            at += len(p)
-        starts = np.array(starts)
-        place = np.arange(len(words)) - np.repeat(starts, np.diff(starts, append=len(words)))
-        hashes = np.add.reduceat(hashes * _ODD[place], starts)
+    hashes[1:] += hashes[:-1] * _ODD[4]
     hashes.sort()
     first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]) != 0)
     repeat = np.arange(len(hashes)) - np.repeat(first, np.diff(first, append=len(hashes)))
@@ -61,23 +54,26 @@ class Sketches(NamedTuple):
     checks: np.ndarray
 
     def cells_of(self, keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
-        third = (np.diff(self.starts)[owner] // 3).astype(np.uint64)
-        return np.concatenate(
-            [self.starts[owner] + (j * third + _mixed(keys, _ODD[PIECE + j]) % third).astype(np.int64) for j in range(3)]
-        )
-
-    def add(self, keys: np.ndarray, owner: np.ndarray, sign: np.ndarray | int) -> None:
-        at = self.cells_of(keys, owner)
-        np.add.at(self.count, at, np.tile(np.broadcast_to(sign, len(keys)), 3))
-        np.bitwise_xor.at(self.keys, at, np.tile(keys, 3))
-        np.bitwise_xor.at(self.checks, at, np.tile(_mixed(keys, _ODD[2]), 3))
-
-
-def sketch(sets: Sequence[np.ndarray], cells: int) -> Sketches:
-    starts = np.arange(len(sets) + 1) * cells
+        first, third = self.starts[owner], (np.diff(self.starts) // 3)[owner]
+        half, room = np.uint64(32), third.astype(np.uint64)
+        places = [((_mixed(keys, _ODD[5 + j]) >> half) * room) >> half for j in range(3)]
+        return np.concatenate([first + j * third + place.astype(np.int64) for j, place in enumerate(places)])
+
+    def add(self, keys: np.ndarray, at: np.ndarray, sign: np.ndarray | int) -> None:
+        """Adds digests to their cells ``at``, as ``cells_of`` gives them."""
+        checks = _mixed(keys, _ODD[2])
+        for cells in at.reshape(3, -1):
+            np.add.at(self.count, cells, sign)
+            np.bitwise_xor.at(self.keys, cells, keys)
+            np.bitwise_xor.at(self.checks, cells, checks)
+
+
+def sketch(sets: Sequence[np.ndarray], cells: np.ndarray | int) -> Sketches:
+    starts = np.concatenate([[0], np.cumsum(np.broadcast_to(cells, len(sets)))])
     made = Sketches(starts, np.zeros(starts[-1], np.int64), *np.zeros((2, starts[-1]), np.uint64))
     if sets:
-        made.add(np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets]), 1)
+        keys = np.concatenate(sets)
+        made.add(keys, made.cells_of(keys, np.repeat(np.arange(len(sets)), [len(x) for x in sets])), 1)
     return made
 
 
@@ -87,50 +83,72 @@ def peel(one: Sketches, two: Sketches) -> tuple[np.ndarray, np.ndarray, np.ndarr
     left = Sketches(one.starts, one.count - two.count, one.keys ^ two.keys, one.checks ^ two.checks)
     of_cell = np.repeat(np.arange(len(left.starts) - 1), np.diff(left.starts))
     found = []
+    alone, changed = np.zeros(len(of_cell), bool), np.arange(len(of_cell))
     for _ in range(10_000):
-        pure = np.flatnonzero((np.abs(left.count) == 1) & (left.checks == _mixed(left.keys, _ODD[2])))
+        pure = changed[np.abs(left.count[changed]) == 1]
+        pure = np.unique(pure[left.checks[pure] == _mixed(left.keys[pure], _ODD[2])])
         if not len(pure):
             break
-        # One digest may be alone in several of its cells.
-        _, once = np.unique(_mixed(left.keys[pure], _ODD[3]) + of_cell[pure].astype(np.uint64), return_index=True)
-        pure = pure[once]
+        # One digest may be alone in several of its cells; the first of them counts.
+        at = left.cells_of(left.keys[pure], of_cell[pure]).reshape(3, -1)
+        alone[pure] = True
+        once = at[np.argmax(alone[at], axis=0), np.arange(len(pure))] == pure
+        alone[pure] = False
+        pure, changed = pure[once], at[:, once].ravel()
         keys, owner, sign = left.keys[pure], of_cell[pure], left.count[pure]
         found.append((keys, owner, sign))
-        left.add(keys, owner, -sign)
+        left.add(keys, changed, -sign)
     whole = np.ones(len(left.starts) - 1, bool)
     whole[of_cell[(left.count != 0) | (left.keys != 0)]] = False
     none = (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
     return *(np.concatenate(x) for x in zip(none, *found, strict=True)), whole
 
 
-def differences(one: Sequence[np.ndarray], two: Sequence[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each pair of versions, the digests that only the first has and that only the second has."""
+def _cells_wanted(one: Sketches, two: Sketches) -> np.ndarray:
+    """Cells for another try with each pair. Differences fall into cells at random, so their number
+    shows in the variance of the counts."""
+    cells = np.diff(one.starts)
+    count = (one.count - two.count).astype(float)
+    sums, squares = (np.add.reduceat(x, one.starts[:-1]) for x in (count, count**2))
+    differing = (squares - sums**2 / cells) / (3 - 9 / cells)
+    return np.maximum(cells * GROWTH, 3 * np.ceil(differing * 2 / 3).astype(np.int64))
+
+
+def differences(
+    one: Sequence[np.ndarray], two: Sequence[np.ndarray], smallest: tuple[Sketches, Sketches] | None = None
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each pair of versions, the digests that only the first has and that only the second has.
+
+    ``smallest`` are the sketches of both sides with ``CELLS`` cells, if they are there already.
+    """
     out: list = [None] * len(one)
-    todo, cells = np.arange(len(one)), CELLS
+    todo = np.arange(len(one))
+    a, b = smallest or (sketch(one, CELLS), sketch(two, CELLS))
     while len(todo):
-        a, b = (sketch([side[i] for i in todo], cells) for side in (one, two))
         keys, owner, sign, whole = peel(a, b)
         order = np.argsort(owner, kind="stable")
         ends = np.searchsorted(owner[order], np.arange(len(todo) + 1))
         for k in np.flatnonzero(whole):
             mine = order[ends[k] : ends[k + 1]]
             out[todo[k]] = keys[mine][sign[mine] > 0], keys[mine][sign[mine] < 0]
-        todo, cells = todo[~whole], cells * GROWTH
+        todo, cells = todo[~whole], _cells_wanted(a, b)[~whole]
+        a, b = (sketch([side[i] for i in todo], cells) for side in (one, two))
     return out
 
 
-def likeness(one: Sequence[np.ndarray], two: Sequence[np.ndarray]) -> list[float]:
+def likeness(
+    one: Sequence[np.ndarray], two: Sequence[np.ndarray], smallest: tuple[Sketches, Sketches] | None = None
+) -> list[float]:
     """Shared pieces as a part of all pieces, from the recovered differences; 1 if both are empty."""
     out = []
-    for a, b, (gone, new) in zip(one, two, differences(one, two), strict=True):
+    for a, b, (gone, new) in zip(one, two, differences(one, two, smallest), strict=True):
         every = len(a) + len(new)
         out.append((len(a) - len(gone)) / every if every else 1.0)
     return out
 
 
-def fingerprint(sets: Sequence[np.ndarray]) -> list[str]:
-    """Each set's smallest sketch in hexadecimal digits."""
-    made = sketch(sets, CELLS)
+def fingerprint(made: Sketches) -> list[str]:
+    """Sketches with ``CELLS`` cells in hexadecimal digits."""
     rows = np.stack([made.count.astype("<u8"), made.keys.astype("<u8")], axis=1).tobytes()
     return [rows[i : i + 16 * CELLS].hex() for i in range(0, len(rows), 16 * CELLS)]
 
@@ -151,9 +169,10 @@ def add_fingerprints(
             for at in range(0, whole.num_rows, _TEXTS_AT_ONCE):
                 batch = whole.slice(at, _TEXTS_AT_ONCE)
                 sets = {c: [digests(x) for x in batch.column(c).to_pylist()] for c in texts}
+                small = {c: sketch(sets[c], CELLS) for c in texts}
                 out = {c: batch.column(c) for c in keep}
-                out |= {new: pa.array(fingerprint(sets[c]), pa.string()) for new, c in fingerprints.items()}
-                out |= {new: pa.array(likeness(sets[a], sets[b]), pa.float64()) for new, (a, b) in near.items()}
+                out |= {new: pa.array(fingerprint(small[c]), pa.string()) for new, c in fingerprints.items()}
+                out |= {new: pa.array(likeness(sets[a], sets[b], (small[a], small[b])), pa.float64()) for new, (a, b) in near.items()}
                 yield pa.RecordBatch.from_pydict(out)
 
     kinds = StructType([rows.schema[c] for c in keep])

@@ -7,7 +7,7 @@ import numpy as np
 from oddrows import documents
 from pyspark.sql import functions as F
 
-from spotgrid.llm.fingerprints import add_fingerprints, differences, digests
+from spotgrid.llm.fingerprints import add_fingerprints, differences, digests, likeness
 
 
 def test_peeling_recovers_all_differences():
@@ -26,6 +26,15 @@ def test_peeling_recovers_all_differences():
         assert max(Counter(a.tolist()).values(), default=1) == 1
 
 
+def test_texts_of_any_length_are_cut_alike():
+    words = [f"w{i}" for i in range(80)]
+    for before, after in [(4, 5), (12, 12), (62, 64), (67, 61), (80, 50)]:
+        kept = min(before, after) * 3 // 4
+        other = words[:kept] + [f"new{i}" for i in range(after - kept)]
+        one, two = digests(" ".join(words[:before])), digests(" ".join(other))
+        assert likeness([one], [two]) == [kept / (before + after - kept)]
+
+
 def test_equal_texts_have_equal_fingerprints(spark):
     rows = documents(spark, ["a b c d", "a b c d", "a b c e", "one two " * 500]).withColumns(
         {"other": F.when(F.col("doc_id") == 3, F.concat("text", F.lit("three"))).otherwise(F.col("text")), "near": F.lit("mine")}
