@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from ..sources.scratch import stored
 from .words import broadcast_if_small
 
-#: Shorter lines always stay; lines of fewer than ``FUZZY_WORDS`` words go only if equal.
-LEAST_WORDS = 3
+#: Lines of fewer words go only if equal.
 FUZZY_WORDS = 8
 
 
@@ -34,10 +33,12 @@ def _running(words: Column) -> Column:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """doc_id, line number from 0, and words (between spaces, in lower case) of lines that may go."""
-    # Split before the lines become rows; after that, the condition on the size would split them again.
+    """doc_id, line number from 0, and words (between spaces, in lower case) of all lines but blank ones."""
+    # Split before the lines become rows; after that, the condition on them would split them again.
     words = F.transform(F.split("text", "\n"), lambda line: F.array_remove(F.split(F.lower(line), " "), ""))
-    return documents.select("doc_id", F.posexplode(words).alias("line", "words")).where(F.size("words") >= LEAST_WORDS)
+    return documents.select("doc_id", F.posexplode(words).alias("line", "words")).where(
+        F.exists("words", lambda word: word.rlike(r"[^\s\p{Z}]"))
+    )
 
 
 def _one_word_apart(a: Column, b: Column) -> Column:
@@ -55,7 +56,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of the lines to remove.
 
     A line goes if an equal line comes earlier, or if its first occurrence has a neighbour that
-    comes earlier. Rows without an id or a text have no lines here; rows that are repeated count as
+    comes earlier. Blank lines always stay. Rows without an id or a text have no lines here; rows that are repeated count as
     one document.
     """
     lines = _lines(documents.where("doc_id is not null"))

@@ -24,8 +24,8 @@ def without_repeats(rows):
         kept = []
         for line in text.split("\n"):
             words = tuple(w for w in line.lower().split(" ") if w)
-            goes = len(words) >= 3 and (words in firsts or any(near(words, x) for x in firsts))
-            if len(words) >= 3:
+            goes = words in firsts or any(near(words, x) for x in firsts)
+            if "".join(words).strip():
                 firsts[words] = True
             kept += [] if goes else [line]
         out[doc_id] = "\n".join(kept)
@@ -56,5 +56,13 @@ def test_lines_equal_those_of_all_comparisons(spark):
     assert all(r.n_removed > 0 or r.doc_id is None or r.text is None or r.text == texts[r.doc_id] for r in found if (r.doc_id or 0) < 9000)
 
 
+def test_equal_lines_go_whatever_their_length_and_blank_lines_stay(spark):
+    lines = ["Read more", "}", "\u4eca\u65e5\u306f\u3044\u3044\u5929\u6c17\u3067\u3059\u306d", "a\tb\tc\td", "https://example.com/a/long/path"]
+    blank = ["", "  ", "\t", "\r", "\u3000"]
+    texts = ["\n".join([*lines, *blank]), "\n".join([*blank, *lines, "own"])]
+    found = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(documents(spark, texts, odd=False)).collect()}
+    assert found == {0: (texts[0], 0), 1: ("\n".join([*blank, "own"]), len(lines))}
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], DOCUMENTS)).collect() == []
