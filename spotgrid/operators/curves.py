@@ -136,7 +136,8 @@ def curve_columns(parsed: DataFrame) -> DataFrame:
     - ``malformed``: a price document whose accepted series holds a bad value or interval.
     - ``deduped``: filled rows of a valid document, one per timestamp, earliest series winning.
     - ``window_start``, ``window_end``, ``expected_rows``: the requested Brussels market day.
-    - ``clipped``: ``deduped`` rows inside the window; ``actual_rows``, ``latest_timestamp``.
+    - ``clipped``: ``deduped`` rows inside the window, or all of them if no day was requested;
+      ``actual_rows``, ``latest_timestamp``.
     - ``reason`` and ``passed``: the document's verdict.
     """
     keep = [c for c in parsed.columns if c != "doc"]
@@ -185,7 +186,8 @@ def curve_columns(parsed: DataFrame) -> DataFrame:
         "clipped",
         F.filter(
             "deduped",
-            lambda r: (r["timestamp"] >= F.col("window_start")) & (r["timestamp"] < F.col("window_end")),
+            lambda r: F.col("market_day").isNull()
+            | (r["timestamp"] >= F.col("window_start")) & (r["timestamp"] < F.col("window_end")),
         ),
     )
     actual = array_len(F.col("clipped")).cast("long")

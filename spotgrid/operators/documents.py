@@ -1,9 +1,9 @@
 """Decoded landed documents: one row per distinct document with its curve work done.
 
-``decode_documents`` is the shared first stage of every job over the landing area. It parses
-and decodes each landed row in place (a narrow stage), then keeps one row per ``doc_id``
-(landed copies are identical). The deduplication runs after decoding so that the shuffle
-carries only the compact columns a job uses, never the XML text; Catalyst prunes the rest.
+``decode_documents`` is the shared first stage of every job over the landing area. XML is stored over
+twenty times smaller than it is, so one normal split of a file would give a task gigabytes to
+parse. The texts are therefore dealt to all tasks by ``doc_id`` first, and decoded in place. Keeping one
+row per ``doc_id`` (landed copies are identical) needs no further exchange.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ def decode_documents(landed: DataFrame, distinct: bool = True) -> DataFrame:
 
     With ``distinct`` (the default) one row per ``doc_id`` is kept. Jobs whose next step is
     insensitive to identical copies (picking the latest document of a zone-day) pass
-    ``distinct=False`` and save that shuffle.
+    ``distinct=False`` and save that step.
     """
-    decoded = curve_columns(parse_documents(landed))
+    decoded = curve_columns(parse_documents(landed.repartition("doc_id")))
     return decoded.dropDuplicates(["doc_id"]) if distinct else decoded
 
 

@@ -3,8 +3,11 @@
 A landed document is decoded with the built-in ``from_xml`` against a narrow read schema:
 only the header fields and the five leaves the price curve needs. Leaves are read as strings,
 so an absent tag (NULL) can be told from an empty one (``''``), and surrounding white space is
-trimmed by the reader. A document that is not well-formed lands in ``_corrupt_record``.
-``from_xml`` does not check the root element, so its local name is read from the text.
+trimmed by the reader.
+
+The parser takes a text's first element as the whole document and stops at its end. So each text is
+parsed as the content of an element put around it: the parser then reads to the end of the text, and
+a well-formed document is one element with nothing but comments and instructions beside it.
 """
 
 from __future__ import annotations
@@ -18,12 +21,16 @@ from ..functions.timezones import parse_instant
 PRICE_DOCUMENT_ROOT = "Publication_MarketDocument"
 
 # Narrow read schema of a price document (header, then TimeSeries -> Period -> Point).
-DOCUMENT_SCHEMA = (
-    "mRID STRING, revisionNumber STRING, createdDateTime STRING, "
-    "TimeSeries ARRAY<STRUCT<`in_Domain.mRID`: STRING, "
+DOCUMENT_TYPE = (
+    "STRUCT<mRID: STRING, revisionNumber: STRING, createdDateTime: STRING, "
+    "TimeSeries: ARRAY<STRUCT<`in_Domain.mRID`: STRING, "
     "Period: ARRAY<STRUCT<timeInterval: STRUCT<start: STRING, `end`: STRING>, resolution: STRING, "
-    "Point: ARRAY<STRUCT<position: STRING, `price.amount`: STRING>>>>>>, "
-    "_corrupt_record STRING"
+    "Point: ARRAY<STRUCT<position: STRING, `price.amount`: STRING>>>>>>>"
+)
+
+# What a text holds: price documents, other elements (each as text), and text outside of elements.
+TEXT_SCHEMA = (
+    f"{PRICE_DOCUMENT_ROOT} ARRAY<{DOCUMENT_TYPE}>, xs_any ARRAY<STRING>, _VALUE STRING, _corrupt_record STRING"
 )
 
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "ignoreSurroundingSpaces": "true", "ignoreNamespace": "true"}
@@ -34,12 +41,8 @@ ROOT_NAME_PATTERN = (
     r"^\s*(?:<\?.*?\?>\s*|<!--.*?-->\s*|<!DOCTYPE[^>]*>\s*)*<(?:[A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*)"
 )
 
-# One whole document: after the end of the first element only comments and instructions follow.
-# The parser itself stops reading there.
-WHOLE_DOCUMENT_PATTERN = (
-    r"(?s)^\s*(?><\?.*?\?>\s*|<!--.*?-->\s*|<!DOCTYPE[^>]*>\s*)*+<([\w.:\-]++)[^>]*?(?:/>|>(?>.*?</\1\s*>))"
-    r"\s*(?><!--.*?-->\s*|<\?.*?\?>\s*)*+$"
-)
+# May only stand at the beginning of a document, so not within another element.
+PROLOG_PATTERN = r"(?s)^\s*+<\?xml\s.*?\?>|<!DOCTYPE[^>]*+>"
 
 
 def array_len(arr: Column) -> Column:
@@ -53,19 +56,28 @@ def root_name(xml: Column) -> Column:
     return F.when(xml.isNotNull() & (name != ""), name)
 
 
+def _within_element(content: Column) -> Column:
+    return F.concat(F.lit("<text>"), content, F.lit("</text>"))
+
+
 def parse_documents(documents: DataFrame, xml_col: str = "xml") -> DataFrame:
     """Add the decoded document ``doc``, ``root``, ``well_formed`` and ``is_price_document``.
 
-    ``doc`` is NULL for documents that are absent or not well-formed.
+    ``doc`` is NULL for documents that are absent or not well-formed; other documents than
+    price documents have their header in it.
     """
     xml = F.col(xml_col)
-    parsed = documents.withColumn("_parsed", F.from_xml(F.when(xml.rlike(WHOLE_DOCUMENT_PATTERN), xml), DOCUMENT_SCHEMA, XML_OPTIONS))
-    well_formed = xml.isNotNull() & F.col("_parsed").isNotNull() & F.col("_parsed._corrupt_record").isNull()
+    text = _within_element(F.regexp_replace(xml, PROLOG_PATTERN, ""))
+    parsed = documents.withColumn("_parsed", F.from_xml(text, TEXT_SCHEMA, XML_OPTIONS))
+    prices, others = F.col("_parsed")[PRICE_DOCUMENT_ROOT], F.col("_parsed.xs_any")
+    one_element = (array_len(prices) + array_len(others) == 1) & F.col("_parsed._VALUE").isNull()
+    well_formed = F.coalesce(one_element & F.col("_parsed._corrupt_record").isNull(), F.lit(False))
+    header = F.from_xml(_within_element(F.get(others, 0)), DOCUMENT_TYPE, XML_OPTIONS)
     return (
         parsed.withColumn("well_formed", well_formed)
+        .withColumn("is_price_document", F.col("well_formed") & (array_len(prices) == 1))
         .withColumn("root", F.when(F.col("well_formed"), root_name(xml)))
-        .withColumn("doc", F.when(F.col("well_formed"), F.col("_parsed").dropFields("_corrupt_record")))
-        .withColumn("is_price_document", F.col("well_formed") & (F.col("root") == F.lit(PRICE_DOCUMENT_ROOT)))
+        .withColumn("doc", F.when(F.col("is_price_document"), F.get(prices, 0)).when(F.col("well_formed"), header))
         .drop("_parsed")
     )
 

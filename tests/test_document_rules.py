@@ -8,6 +8,7 @@ import pytest
 
 from docbuilder import acknowledgement, document, period, point, series
 from spotgrid.operators.documents import decode_documents
+from spotgrid.sources.documents import header_columns, parse_documents
 from spotgrid.sources.tables import MARKET_DOCUMENTS
 
 UTC = timezone.utc
@@ -178,3 +179,25 @@ def test_namespace_prefix_is_ignored(spark):
     plain = document(series(period(H0, H1, [(1, 10)])))
     prefixed = re.sub(r"<(/?)(?=[A-Za-z])", r"<\1m:", plain).replace("xmlns=", "xmlns:m=")
     assert slots_of(one(spark, prefixed)) == slots_of(one(spark, plain)) == [10] * 4
+
+
+def test_closing_tags_inside_a_document_do_not_end_it(spark):
+    """The root's name may also stand in a comment, in character data or within the document."""
+    end = "</Publication_MarketDocument>"
+    whole = document(series(period(H0, H1, [(1, 10)])))
+    inside = [f"<!-- {end} -->", f"<note><![CDATA[{end}]]></note>", f"<Publication_MarketDocument>1{end}", '<note of="a > b"/>']
+    found = decode(spark, *[whole.replace("<type>", f"{x}<type>") for x in inside], "<a><a>1</a></a>", whole.replace("<type>", "<a><a></a><type>"))
+    assert [slots_of(found[i]) for i in range(1, 5)] == [[10] * 4] * 4
+    assert [found[i].reason for i in (5, 6)] == ["no_data", "malformed"]
+
+
+def test_header_of_other_documents(spark):
+    found = one(spark, acknowledgement())
+    assert (found.root, found.is_price_document) == ("Acknowledgement_MarketDocument", False)
+    parsed = parse_documents(spark.createDataFrame([(acknowledgement(),)], "xml string")).select(*header_columns()).first()
+    assert (parsed.mrid, parsed.series_count) == ("ack-1", 0)
+
+
+def test_without_a_requested_day_all_rows_stay(spark):
+    found = one(spark, document(series(period("2026-03-13T22:30Z", "2026-03-15T23:30Z", [(1, 10)]))), market_day=None)
+    assert (len(found.clipped), found.expected_rows, found.passed) == (196, 0, True)
