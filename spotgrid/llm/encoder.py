@@ -3,7 +3,8 @@
 Such a tokenizer splits a text into pre-tokens before it merges bytes, and a pre-token never
 runs across a single space or line break that follows a visible character. Each space-separated
 piece can therefore be encoded alone. Pieces repeat, so their ids are remembered. Texts
-with other white space, or with several in a row, are encoded whole.
+with other white space, with several in a row, or that spell one of the tokenizer's added tokens, are
+encoded whole.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ from itertools import chain, filterfalse
 
 import numpy as np
 
-#: Pieces remembered by one worker process, about 50 MB.
-REMEMBERED = 250_000
+#: After so many new pieces a worker process forgets those that it has not met since the last time. It
+#: then holds twice as many at most, about 60 MB.
+REMEMBERED = 150_000
 #: Characters encoded at once.
 BATCH_CHARS = 2_000_000
 
-_UNUSUAL_SPACE = re.compile(r"[^\S \n]|[ \n]{2}|[\x1c-\x1f]")
+_UNUSUAL_SPACE = r"[^\S \n]|[ \n]{2}|[\x1c-\x1f]"
 _START = "\t"  # marks a text's first piece, which has no space before it
 
 
@@ -35,23 +37,27 @@ def _literal(piece: str) -> str:
 class TextEncoder:
     """Encodes texts to ids, as bytes of little-endian unsigned integers of ``width`` bytes."""
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, remembered: int = REMEMBERED):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # a text that spells a control token stays text
+        self.remembered = remembered
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.dtype = np.dtype(f"<u{self.width}")
         parts = json.loads(self.tokenizer.to_str())
         splitter = parts["pre_tokenizer"] or {}
+        added = [re.escape(token["content"]) for token in parts["added_tokens"]]
+        self.unusual = re.compile("|".join([_UNUSUAL_SPACE, *added]))
         self.by_piece = (
             splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
             and parts["normalizer"] is None
         )
+        # Pieces met lately, and those met before them; what is met again moves up, the rest is forgotten.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.line_break = self._whole(["\n"])[0]
 
     def _whole(self, texts: list[str]) -> list[bytes]:
@@ -73,21 +79,21 @@ class TextEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         out: list[bytes] = [b""] * len(texts)
-        unusual = [i for i, x in enumerate(texts) if not self.by_piece or _UNUSUAL_SPACE.search(x)]
+        unusual = [i for i, x in enumerate(texts) if not self.by_piece or self.unusual.search(x)]
         if unusual:
             for i, ids in zip(unusual, self._whole([texts[i] for i in unusual]), strict=True):
                 out[i] = ids
         skip = set(unusual)
         split = {i: (_START + x.replace("\n", " \n")).split(" ") for i, x in enumerate(texts) if i not in skip}
-        known = self.known
-        new = self._pieces(list(set(filterfalse(known.__contains__, chain.from_iterable(split.values())))))
-        if len(known) + len(new) <= REMEMBERED:
-            known.update(new)
-            look_up = known.__getitem__
-        else:
-            look_up = lambda piece: known.get(piece) or new.get(piece, b"")
+        known, older = self.known, self.older
+        missing = set(filterfalse(known.__contains__, chain.from_iterable(split.values())))
+        again = missing & older.keys()
+        known.update((piece, older[piece]) for piece in again)
+        known.update(self._pieces(list(missing - again)))
         for i, pieces in split.items():
-            out[i] = b"".join(map(look_up, pieces))
+            out[i] = b"".join(map(known.__getitem__, pieces))
+        if len(known) > self.remembered:
+            self.known, self.older = {}, known
         return out
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
@@ -104,6 +110,6 @@ class TextEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(tokenizer_file: str) -> TextEncoder:
+def encoder(tokenizer_file: str, remembered: int = REMEMBERED) -> TextEncoder:
     """One encoder for each worker process and file, kept between tasks."""
-    return TextEncoder(tokenizer_file)
+    return TextEncoder(tokenizer_file, remembered)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import scratch
-from .encoder import encoder
+from .encoder import REMEMBERED, encoder
 
 MANIFEST = "shard int, file string, width int, n_documents long, n_tokens long, first_token long"
 
@@ -33,10 +33,10 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _write_shard(folder: str, tokenizer_file: str, end_id: int | None):
+def _write_shard(folder: str, tokenizer_file: str, end_id: int | None, remembered: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId()
-        encode = encoder(tokenizer_file)
+        encode = encoder(tokenizer_file, remembered)
         end = b"" if end_id is None else np.array([end_id], encode.dtype).tobytes()
         files, root = fs.FileSystem.from_uri(folder)
         name = f"shard-{shard:06d}-{uuid.uuid4().hex}"
@@ -71,13 +71,19 @@ NO_ID = -(1 << 63)
 
 
 def write_token_files(
-    documents: DataFrame, folder: str, tokenizer_file: str, end_id: int | None = None, shards: int | None = None
+    documents: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int | None = None,
+    shards: int | None = None,
+    remembered: int = REMEMBERED,
 ) -> None:
     """Encode ``text`` of every document and write the corpus to ``folder``, which must be new.
 
     ``folder`` is a path or URI that all executors reach. A null text has only the end id; rows
     without an id come first; rows that share an id keep one order, by text. An empty
-    table gives an empty corpus. ``shards`` defaults to the session's shuffle partitions.
+    table gives an empty corpus. ``shards`` defaults to the session's shuffle partitions. Encoding is
+    faster if workers may remember more pieces of text: 100,000 take about 20 MB, twice over.
     """
     spark = documents.sparkSession
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -89,7 +95,7 @@ def write_token_files(
         .sortWithinPartitions("doc_id", "text")
     )
     written = ordered.mapInArrow(
-        _write_shard(folder, tokenizer_file, end_id), MANIFEST.rpartition(",")[0]
+        _write_shard(folder, tokenizer_file, end_id, remembered), MANIFEST.rpartition(",")[0]
     ).collect()  # one row a shard
     first, rows = 0, []
     for row in sorted(written):
@@ -102,21 +108,24 @@ def _read_shards(folder: str):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = fs.FileSystem.from_uri(folder)
 
-        def mapped(name: str, dtype: str) -> np.ndarray:
-            path = f"{root}/{name}"
+        def ranges(name: str, dtype: str) -> Callable[[int, int], np.ndarray]:
+            """Reads items from one place to another: mapped if the file is local, else fetched."""
+            path, size = f"{root}/{name}", np.dtype(dtype).itemsize
             if isinstance(files, fs.LocalFileSystem):
-                return np.memmap(path, dtype, "r") if os.path.getsize(path) else np.zeros(0, dtype)
-            with files.open_input_file(path) as source:
-                return np.frombuffer(source.read(), dtype)
+                whole = np.memmap(path, dtype, "r") if os.path.getsize(path) else np.zeros(0, dtype)
+                return lambda start, end: whole[start:end]
+            source = files.open_input_file(path)
+            return lambda start, end: np.frombuffer(source.read_at((end - start) * size, start * size), dtype)
 
         for row in (row for batch in batches for row in batch.to_pylist()):
-            tokens = mapped(f"{row['file']}.tokens", f"<u{row['width']}")
-            offsets = mapped(f"{row['file']}.offsets", "<u8").astype(np.int64)
-            ids = mapped(f"{row['file']}.ids", "<i8")
+            tokens = ranges(f"{row['file']}.tokens", f"<u{row['width']}")
+            n = row["n_documents"]
+            offsets = ranges(f"{row['file']}.offsets", "<u8")(0, n + 1).astype(np.int64)
+            ids = ranges(f"{row['file']}.ids", "<i8")(0, n)
             at = 0
-            while at < len(ids):  # about 4 MB of ids at a time
+            while at < n:  # about 4 MB of ids at a time
                 to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + (1 << 20), "right")) - 1)
-                data = tokens[offsets[at] : offsets[to]].astype("<u4").tobytes()
+                data = tokens(offsets[at], offsets[to]).astype("<u4").tobytes()
                 cuts = (offsets[at : to + 1] - offsets[at]) * 4
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -142,12 +151,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def token_file_digest(documents: DataFrame, tokenizer_file: str | None = None, end_id: int = 2) -> DataFrame:
+def token_file_digest(
+    documents: DataFrame, tokenizer_file: str | None = None, end_id: int = 2, remembered: int = REMEMBERED
+) -> DataFrame:
     """Write ``documents`` as token files, read them back and return a digest of each document:
     ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` over its ids with the end id."""
     spark = documents.sparkSession
     folder = scratch.scratch_dir(spark, "tokens")
-    write_token_files(documents, folder, tokenizer_file or default_tokenizer(), end_id)
+    write_token_files(documents, folder, tokenizer_file or default_tokenizer(), end_id, remembered=remembered)
     return read_token_files(spark, folder).select(
         "doc_id",
         "start",
@@ -158,4 +169,4 @@ def token_file_digest(documents: DataFrame, tokenizer_file: str | None = None, e
 
 def token_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """The place, length and checksum of every document in the corpus's token files."""
-    return token_file_digest(spark.read.parquet(f"{base_dir}/documents.parquet"))
+    return token_file_digest(spark.read.parquet(f"{base_dir}/documents.parquet"), remembered=600_000)
