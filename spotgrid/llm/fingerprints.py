@@ -149,8 +149,20 @@ def likeness(
 
 def fingerprint(made: Sketches) -> list[str]:
     """Sketches with ``CELLS`` cells in hexadecimal digits."""
-    rows = np.stack([made.count.astype("<u8"), made.keys.astype("<u8")], axis=1).tobytes()
-    return [rows[i : i + 16 * CELLS].hex() for i in range(0, len(rows), 16 * CELLS)]
+    rows = np.stack([made.count.astype("<u8"), made.keys, made.checks], axis=1).astype("<u8").tobytes()
+    return [rows[i : i + 24 * CELLS].hex() for i in range(0, len(rows), 24 * CELLS)]
+
+
+def stored_differences(one: str, two: str) -> tuple[set[int], set[int]] | None:
+    """The digests that only one of two fingerprinted texts has, without the texts.
+
+    None if they differ in more pieces than the fingerprints can tell, which is sure beyond ``CELLS``.
+    """
+    cells = [np.frombuffer(bytes.fromhex(x), "<u8").reshape(CELLS, 3).T for x in (one, two)]
+    starts = np.array([0, CELLS])
+    a, b = (Sketches(starts, count.astype(np.int64), keys.astype(np.uint64), checks.astype(np.uint64)) for count, keys, checks in cells)
+    keys, _, sign, whole = peel(a, b)
+    return (set(keys[sign > 0].tolist()), set(keys[sign < 0].tolist())) if whole[0] else None
 
 
 def add_fingerprints(

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.scratch import stored
-from .words import broadcast_if_small
+from .words import broadcast_if_small, running
 
 #: Lines of fewer words go only if equal.
 FUZZY_WORDS = 8
@@ -25,11 +25,7 @@ FUZZY_WORDS = 8
 
 def _running(words: Column) -> Column:
     """A hash of the words before each place, from 0 words to all."""
-    return F.aggregate(
-        words,
-        F.array(F.lit(42).cast("long")),
-        lambda hashes, word: F.array_append(hashes, F.xxhash64(F.element_at(hashes, -1), word)),
-    )
+    return running(words, F.lit(42).cast("long"), lambda before, word: F.xxhash64(before, word))
 
 
 def _lines(documents: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .words import running
+
 LEAST_SCORE = 0.5
 CONTEXT_SCORE = 0.3
 CONTEXT_CHARS = 40
@@ -77,7 +79,14 @@ KINDS = (
         0.6,
         "address|server|host|login",
     ),
-    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _card, 0.9, "card|credit|payment|visa"),
+    # Only whole runs of 16 to 19 digits, so that a table of numbers isn't listed first.
+    Kind(
+        "card",
+        r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,18}+(?![\x20-]?[0-9])",
+        _card,
+        0.9,
+        "card|credit|payment|visa",
+    ),
     Kind(
         "phone",
         r"\+[0-9][\x20().0-9-]+[0-9]",
@@ -88,7 +97,8 @@ KINDS = (
     ),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+        # In groups of four, the last of which may be shorter; or without spaces.
+        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?|[A-Z0-9]{11,30})(?![A-Za-z0-9])",
         _iban,
         0.9,
         "account|iban|bank|transfer",
@@ -104,23 +114,19 @@ KINDS = (
 #: The kinds that count whatever their score.
 BASE_KINDS = ("email", "ip", "card", "phone")
 
-_PLACES = "array<struct<start:int,end:int,match:string>>"
-
-
 def _places(between: Column, matches: Column) -> Column:
-    """Start, end and text of each match, from the texts between them."""
+    """Start, end and text of each match and the characters before it, from the texts between them."""
+    pairs = F.zip_with(matches, F.slice(between, 1, F.size(matches)), lambda m, b: F.struct(m.alias("match"), b.alias("between")))
 
-    def place(state: Column, pair: Column) -> Column:
-        start = state["end"] + F.char_length(pair["between"])
-        end = start + F.char_length(pair["match"])
+    def place(last: Column, pair: Column) -> Column:
+        start = last["end"] + F.char_length(pair["between"])
+        before = F.right(F.concat(F.right(last["before"], F.lit(CONTEXT_CHARS)), F.right(last["match"], F.lit(CONTEXT_CHARS)), pair["between"]), F.lit(CONTEXT_CHARS))
         return F.struct(
-            end.alias("end"),
-            F.array_append(state["places"], F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match"))).alias("places"),
+            start.alias("start"), (start + F.char_length(pair["match"])).alias("end"), pair["match"].alias("match"), before.alias("before")
         )
 
-    pairs = F.zip_with(matches, F.slice(between, 1, F.size(matches)), lambda m, b: F.struct(m.alias("match"), b.alias("between")))
-    first = F.struct(F.lit(0).alias("end"), F.array().cast(_PLACES).alias("places"))
-    return F.aggregate(pairs, first, place, lambda state: state["places"])
+    none = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("match"), F.lit("").alias("before"))
+    return F.slice(running(pairs, none, place), 2, F.size(matches))
 
 
 def find_personal_data(texts: DataFrame) -> DataFrame:
@@ -144,8 +150,7 @@ def find_personal_data(texts: DataFrame) -> DataFrame:
 
     def scored(kind: Kind) -> Column:
         def spans(place: Column) -> Column:
-            before = F.greatest(place["start"] - CONTEXT_CHARS, F.lit(0))
-            near = F.substr(text, before + 1, place["start"] - before).rlike(f"(?i){kind.context}")
+            near = place["before"].rlike(f"(?i){kind.context}")
             return F.struct(
                 F.lit(kind.name).alias("kind"),
                 place["start"].alias("start"),

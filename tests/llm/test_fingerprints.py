@@ -7,7 +7,16 @@ import numpy as np
 from oddrows import documents
 from pyspark.sql import functions as F
 
-from spotgrid.llm.fingerprints import add_fingerprints, differences, digests, likeness
+from spotgrid.llm.fingerprints import (
+    CELLS,
+    add_fingerprints,
+    differences,
+    digests,
+    fingerprint,
+    likeness,
+    sketch,
+    stored_differences,
+)
 
 
 def test_peeling_recovers_all_differences():
@@ -47,3 +56,14 @@ def test_equal_texts_have_equal_fingerprints(spark):
     assert len({r.print for r in found}) == len(texts)
     assert {r.near for r in found if r.doc_id != 3} == {1.0}
     assert [0.9 < r.near < 1 for r in found if r.doc_id == 3] == [True]
+
+
+def test_stored_fingerprints_tell_small_differences():
+    text = " ".join(f"w{i}" for i in range(500))
+    versions = [text, text + " end", text.replace("w250", "changed"), "another text " * 40 + text[:900]]
+    sets = [digests(x) for x in versions]
+    marks = fingerprint(sketch(sets, CELLS))
+    for i in (0, 1, 2):
+        expected = set(sets[0].tolist()), set(sets[i].tolist())
+        assert stored_differences(marks[0], marks[i]) == (expected[0] - expected[1], expected[1] - expected[0])
+    assert stored_differences(marks[0], marks[3]) is None
