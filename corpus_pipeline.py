@@ -2,7 +2,7 @@
 
 Toxic documents go, one document stays of each group of near-copies, documents with benchmark
 passages go, sources are mixed, and the mix is written as token ids. Each stage takes the rows that
-the stage before has kept, and is written before the next begins, so a failed run can go on from there.
+the stage before has kept, and is written before the next begins, so a lost executor never repeats earlier stages.
 """
 
 from __future__ import annotations
