@@ -12,6 +12,10 @@ The join never looks at all pairs, nor at all pairs of a group:
 4. What remains are tiles that still hold several components. There, every document outside the
    tile's largest component is compared with the documents of the other components. Pairs inside a
    component are never made, as they can't change the result.
+5. Documents made from one template can be much alike and still below the threshold. Then a tile has many
+   documents outside its largest component. The documents of such crowded tiles get finer tiles first:
+   one for each of their rarest shingles, by the prefix rule of set joins, which loses no
+   link. What a template gives all its documents is common, so it brings none of them together.
 
 A comparison first counts the bits in which two hashed bitmaps differ: each takes at least one
 member that the other set lacks, which bounds the overlap from above. Only pairs that the
@@ -33,11 +37,15 @@ from pyspark.sql import functions as F
 
 from ..sources.scratch import stored
 from .components import connected_components
-from .shingles import BITMAP_LONGS, MinHash, bitmap, keys_needed, shingle_set
+from .shingles import BITMAP_LONGS, MinHash, bitmap, keys_needed, rare_member_keys, shingle_set
 from .words import broadcast_if_small, few_texts
 
 ROWS_IN_KEY = 5
 MISSED = 1e-9
+#: A tile with more documents outside its largest component is divided. This changes the time taken, not the result.
+CROWDED = 200
+#: Shingles are counted by their hash in so many places, a power of two: 8 MB for every executor.
+COUNT_PLACES = 1 << 20
 
 
 @functools.lru_cache(maxsize=4)
@@ -122,6 +130,40 @@ def _links(pairs: DataFrame, documents: DataFrame, words: int, percent: int) ->
     return stored(full.mapInArrow(_similar(percent), "a long, b long"), "similar-pairs")
 
 
+def _rare_keys(counts: np.ndarray, percent: int):
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in few_texts(batches):
+            sets = [x.values.to_numpy().view(np.uint64) for x in batch.column("members")]
+            yield pa.RecordBatch.from_pydict(
+                {"first": batch.column("id"), "keys": _lists([rare_member_keys(x, counts, percent) for x in sets])}
+            )
+
+    return make
+
+
+def _finer_tiles(crowd: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Tiles of the documents in ``crowd`` by their rarest shingles."""
+    wanted = broadcast_if_small(stored(crowd.select(F.col("first").alias("doc_id")).distinct(), "crowded-ids"))
+    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(words), "id long, bits binary, members array<long>")
+    sets = stored(sets.where(F.size("members") > 0).select("id", "members"), "crowded-sets")
+    place = F.col("member").bitwiseAND(F.lit(COUNT_PLACES - 1))
+    found = sets.select(F.explode("members").alias("member")).groupBy(place.alias("place")).count().toArrow()
+    counts = np.zeros(COUNT_PLACES, np.int64)
+    counts[found["place"].to_numpy()] = found["count"].to_numpy()
+    keys = sets.mapInArrow(_rare_keys(counts, percent), "first long, keys array<long>")
+    return keys.join(crowd, "first").select(F.explode("keys").alias("tile"), "first", "n_shingles", "component")
+
+
+def _mixed_tiles(placed: DataFrame) -> DataFrame:
+    """The tiles that hold several components, with the largest as ``main`` and the number of documents ``outside`` it."""
+    mixed = placed.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    placed = stored(placed.join(mixed.select("tile"), "tile", "left_semi"), "mixed-tiles")
+    main = placed.groupBy("tile", "component").count().groupBy("tile").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), (F.sum("count") - F.max("count")).alias("outside")
+    )
+    return placed.join(main, "tile")
+
+
 def ngram_components(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``documents``.
 
@@ -163,14 +205,15 @@ def ngram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
     placed = members.join(found, F.col("first") == F.col("node"), "left").select(
         "tile", "first", "n_shingles", F.coalesce("component", "first").alias("component")
     )
-    mixed = placed.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = stored(placed.join(mixed.select("tile"), "tile", "left_semi"), "mixed-tiles")
-    parts = placed.groupBy("tile", "component").count()
-    main = parts.groupBy("tile").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+    placed = stored(_mixed_tiles(placed), "tiles-with-main")
+    crowd = stored(placed.where(F.col("outside") > CROWDED).select("first", "n_shingles", "component").distinct(), "crowd")
+    if not crowd.isEmpty():
+        finer = _mixed_tiles(stored(_finer_tiles(crowd, texts, words, percent), "finer-tiles"))
+        placed = placed.where(F.col("outside") <= CROWDED).unionByName(finer)
     maps = firsts.select("first", *[F.get("bits", F.lit(i)).alias(f"bits_{i}") for i in range(BITMAP_LONGS)])
     placed = placed.join(maps, "first")
-    others = placed.join(main, "tile").where("component <> main").select(
-        "tile", F.col("first").alias("a"), F.col("n_shingles").alias("a_size"), F.col("component").alias("a_component"), "main",
+    others = placed.where("component <> main").select(
+        "tile", F.col("first").alias("a"), F.col("n_shingles").alias("a_size"), F.col("component").alias("a_component"),
         *[F.col(f"bits_{i}").alias(f"a_bits_{i}") for i in range(BITMAP_LONGS)],
     )
     both = F.col("a_size") + F.col("n_shingles")

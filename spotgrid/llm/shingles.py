@@ -56,6 +56,39 @@ class MinHash:
         return (mixed ^ self.place) * _MIX
 
 
+def _size_bands() -> np.ndarray:
+    """The smallest set size of each band; sizes in a band differ by 4 % at most."""
+    starts = [1]
+    while starts[-1] < 1 << 40:
+        starts.append(max(starts[-1] + 1, starts[-1] * 26 // 25))
+    return np.array(starts)
+
+
+_BANDS = _size_bands()
+
+
+def rare_member_keys(members: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of which two sets share one at least if their similarity is ``percent`` / 100 or more.
+
+    Sets that share so many members also share one among the first few, in any order that holds for all
+    sets. Here, the members with the smallest of ``counts`` come first, so what a whole group has in
+    common gives no key. How many members count as the first few depends on both sizes, so
+    there are keys for each band of sizes that a similar set can have. The length of ``counts`` is a power of two;
+    a member's place in it is that of its low bits.
+    """
+    size = len(members)
+    ordered = members[np.lexsort((members, counts[members & np.uint64(len(counts) - 1)]))]
+    smallest, largest = -(-percent * size // 100), 100 * size // percent
+    own, low, high = (int(i) - 1 for i in np.searchsorted(_BANDS, [size, smallest, largest], "right"))
+    keys = []
+    for other in range(low, high + 1):
+        least = max(smallest, int(_BANDS[other]))
+        shared = -(-percent * (size + least) // (100 + percent))
+        bands = np.array([min(own, other) << 32 | max(own, other)], np.uint64) * _STEP
+        keys.append((ordered[: size - shared + 1] ^ bands) * _MIX)
+    return np.unique(np.concatenate(keys))
+
+
 #: 64-bit numbers in a bitmap.
 BITMAP_LONGS = 16
 

@@ -2,11 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 from oddrows import DOCUMENTS, ODD, documents
 from pyspark.sql import functions as F
 
 from spotgrid.llm.ngram_join import ngram_components, one_of_each_group
+from spotgrid.llm.shingles import rare_member_keys
 
 
 def shingles(text, size):
@@ -56,6 +58,40 @@ def test_groups_equal_those_of_all_pairs(spark, words, percent):
     assert [r.component_id for r in found if r.doc_id is None] == [None]
 
 
+def filled_templates(count, own):
+    """Texts that share 90 words and have ``own`` words of their own; every 50th also has a near-copy."""
+    draw = random.Random(own)
+    shared = [f"t{i}" for i in range(90)]
+    out = []
+    for i in range(count):
+        words = shared + [f"d{i}x{draw.randrange(10**6)}" for _ in range(own)]
+        out.append(" ".join(words))
+        if i % 50 == 0:
+            out.append(" ".join([*words[:-1], "changed"]))
+    return out
+
+
+@pytest.mark.parametrize("own", [9, 14])
+def test_crowds_of_one_template_keep_their_links(spark, own):
+    rows = documents(spark, filled_templates(700, own), odd=False)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_components(rows, 4, 85).collect()}
+    assert found == components([(r.doc_id, r.text) for r in rows.collect()], 4, 85)
+    assert len({c for _, c in found.values()}) == 700
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_sets_share_a_rare_member(percent):
+    draw = np.random.default_rng(5)
+    counts = draw.integers(0, 9, 1 << 10)
+    for _ in range(2000):
+        pool = draw.integers(0, 1 << 63, draw.integers(1, 300), np.uint64)
+        one, two = (np.unique(pool[draw.random(len(pool)) < 0.93]) for _ in range(2))
+        shared = len(np.intersect1d(one, two))
+        if len(one) and len(two) and 100 * shared >= percent * (len(one) + len(two) - shared):
+            keys = [rare_member_keys(x, counts, percent) for x in (one, two)]
+            assert len(np.intersect1d(*keys))
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = documents(spark, [text, text, text + " more", "quite another text with seven words"])
