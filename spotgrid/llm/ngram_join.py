@@ -151,12 +151,18 @@ def _finer_tiles(crowd: DataFrame, texts: DataFrame, words: int, percent: int) -
     counts = np.zeros(COUNT_PLACES, np.int64)
     counts[found["place"].to_numpy()] = found["count"].to_numpy()
     keys = sets.mapInArrow(_rare_keys(counts, percent), "first long, keys array<long>")
-    return keys.join(crowd, "first").select(F.explode("keys").alias("tile"), "first", "n_shingles", "component")
+    keys = keys.join(crowd, "first").select(F.explode("keys").alias("key"), "first", "n_shingles", "component")
+    role = F.col("key").bitwiseAND(F.lit(3)).cast("int")
+    return keys.select(F.shiftright("key", 2).alias("tile"), role.alias("role"), "first", "n_shingles", "component")
 
 
 def _mixed_tiles(placed: DataFrame) -> DataFrame:
-    """The tiles that hold several components, with the largest as ``main`` and the number of documents ``outside`` it."""
-    mixed = placed.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    """The tiles that hold several components, with the largest as ``main`` and the number of documents ``outside`` it.
+
+    Documents with role 1 are compared with those of role 2 only, so a tile without either is left out.
+    """
+    ends = [f(c).alias(f"{name}_{c}") for c in ("component", "role") for name, f in (("low", F.min), ("high", F.max))]
+    mixed = placed.groupBy("tile").agg(*ends).where("low_component < high_component and (low_role = 0 or low_role < high_role)")
     placed = stored(placed.join(mixed.select("tile"), "tile", "left_semi"), "mixed-tiles")
     main = placed.groupBy("tile", "component").count().groupBy("tile").agg(
         F.max_by("component", F.struct("count", "component")).alias("main"), (F.sum("count") - F.max("count")).alias("outside")
@@ -203,7 +209,7 @@ def ngram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
     found = stored(connected_components(edges), "components")
 
     placed = members.join(found, F.col("first") == F.col("node"), "left").select(
-        "tile", "first", "n_shingles", F.coalesce("component", "first").alias("component")
+        "tile", F.lit(0).alias("role"), "first", "n_shingles", F.coalesce("component", "first").alias("component")
     )
     placed = stored(_mixed_tiles(placed), "tiles-with-main")
     crowd = stored(placed.where(F.col("outside") > CROWDED).select("first", "n_shingles", "component").distinct(), "crowd")
@@ -213,7 +219,8 @@ def ngram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
     maps = firsts.select("first", *[F.get("bits", F.lit(i)).alias(f"bits_{i}") for i in range(BITMAP_LONGS)])
     placed = placed.join(maps, "first")
     others = placed.where("component <> main").select(
-        "tile", F.col("first").alias("a"), F.col("n_shingles").alias("a_size"), F.col("component").alias("a_component"),
+        "tile", F.when(F.col("role") > 0, 3 - F.col("role")).otherwise(0).alias("role"),
+        F.col("first").alias("a"), F.col("n_shingles").alias("a_size"), F.col("component").alias("a_component"),
         *[F.col(f"bits_{i}").alias(f"a_bits_{i}") for i in range(BITMAP_LONGS)],
     )
     both = F.col("a_size") + F.col("n_shingles")
@@ -224,7 +231,7 @@ def ngram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
     bound = 100 * (both - differ) >= percent * (both + differ)
     once = (F.col("component") == F.col("main")) | (F.col("a") > F.col("first"))
     rest = (
-        others.join(placed, "tile")
+        others.join(placed, ["tile", "role"])
         .where((F.col("a_component") != F.col("component")) & once & bound)
         .select(F.greatest("a", "first").alias("a"), F.least("a", "first").alias("b"))
         .distinct()

@@ -73,7 +73,9 @@ def rare_member_keys(members: np.ndarray, counts: np.ndarray, percent: int) -> n
     Sets that share so many members also share one among the first few, in any order that holds for all
     sets. Here, the members with the smallest of ``counts`` come first, so what a whole group has in
     common gives no key. How many members count as the first few depends on both sizes, so
-    there are keys for each band of sizes that a similar set can have. The length of ``counts`` is a power of two;
+    there are keys for each band of sizes that a similar set can have. The lowest two bits are the role of the set
+    under the key: 0 if the bands of both sets are the same, else 1 for the smaller and 2 for the larger set. A larger
+    set can only match a smaller one there. The length of ``counts`` is a power of two;
     a member's place in it is that of its low bits.
     """
     size = len(members)
@@ -85,7 +87,8 @@ def rare_member_keys(members: np.ndarray, counts: np.ndarray, percent: int) -> n
         least = max(smallest, int(_BANDS[other]))
         shared = -(-percent * (size + least) // (100 + percent))
         bands = np.array([min(own, other) << 32 | max(own, other)], np.uint64) * _STEP
-        keys.append((ordered[: size - shared + 1] ^ bands) * _MIX)
+        role = np.uint64((own < other) + 2 * (own > other))
+        keys.append((ordered[: size - shared + 1] ^ bands) * _MIX << np.uint64(2) | role)
     return np.unique(np.concatenate(keys))
 
 

@@ -88,8 +88,8 @@ def test_similar_sets_share_a_rare_member(percent):
         one, two = (np.unique(pool[draw.random(len(pool)) < 0.93]) for _ in range(2))
         shared = len(np.intersect1d(one, two))
         if len(one) and len(two) and 100 * shared >= percent * (len(one) + len(two) - shared):
-            keys = [rare_member_keys(x, counts, percent) for x in (one, two)]
-            assert len(np.intersect1d(*keys))
+            keys = [{(int(k) >> 2, int(k) & 3) for k in rare_member_keys(x, counts, percent)} for x in (one, two)]
+            assert any((key, {0: 0, 1: 2, 2: 1}[role]) in keys[1] for key, role in keys[0])
 
 
 def test_one_document_of_each_group_stays(spark):
