@@ -3,7 +3,8 @@
 All series-level work (copy removal, last point per position, the fill, first-series
 deduplication and the defect profile) needs only the rows of one document. The export is
 therefore hash-partitioned by ``doc_id`` once, and every later aggregate and window keyed by a
-superset of ``doc_id`` runs inside those partitions without another exchange.
+superset of ``doc_id`` runs inside those partitions without another exchange. The last points and the
+fill go through each series in order of position, so they share one sort.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timezones import SLOT_SECONDS, whole_steps
+from .spread import spread
 
 SERIES = ["doc_id", "series_index"]
 _SLOT_MICROS = SLOT_SECONDS * 1_000_000
@@ -21,26 +23,23 @@ RESOLUTION_SECONDS = {"PT15M": 900, "PT30M": 1800, "PT60M": 3600}
 
 
 def by_document(points: DataFrame) -> DataFrame:
-    """The export hash-partitioned by document, identical repeated rows removed."""
-    return points.repartition("doc_id").dropDuplicates(["doc_id", "series_index", "point_index"])
+    """The export hash-partitioned by document, to more tasks the more points it has."""
+    return spread(points, "doc_id")
 
 
 def last_point_per_position(points: DataFrame) -> DataFrame:
-    """Per series and position, the price of the highest point index and the point count."""
+    """Per series and position, its row with the highest point index, and ``points``, the number of points there.
+
+    Identical repeated rows count once.
+    """
     usable = points.where(F.col("position").isNotNull() & F.col("price_eur_mwh").isNotNull())
-    return usable.groupBy(*SERIES, "position").agg(
-        F.max_by("price_eur_mwh", "point_index").alias("price_eur_mwh"),
-        F.count("*").cast("int").alias("points"),
-        F.first("zone").alias("zone"),
-        F.first("fetched_at").alias("fetched_at"),
-        F.first("period_start").alias("period_start"),
-        F.first("period_end").alias("period_end"),
-        F.first("resolution").alias("resolution"),
-    )
+    there = Window.partitionBy(*SERIES, "position").orderBy("point_index")
+    counted = usable.select("*", F.dense_rank().over(there).alias("points"), F.lead("point_index").over(there).alias("_later"))
+    return counted.where("_later IS NULL").drop("_later")
 
 
 def forward_fill(points: DataFrame) -> DataFrame:
-    """Dense quarter-hour rows of the PT15M series of a deduplicated export.
+    """Dense quarter-hour rows of the PT15M series of an export.
 
     Each in-grid position carries its price to the slot before the next published position
     (``lead`` over the series, ordered by position), or to the end of the period.
@@ -75,7 +74,8 @@ def first_series(dense: DataFrame) -> DataFrame:
 
 
 def anomalies(points: DataFrame) -> DataFrame:
-    """Defect profile per exported series."""
+    """Defect profile per exported series; identical repeated rows count once."""
+    points = points.dropDuplicates([*SERIES, "point_index"])
     step = F.lit(None).cast("int")
     for res, seconds in RESOLUTION_SECONDS.items():
         step = F.when(F.col("resolution") == F.lit(res), F.lit(seconds)).otherwise(step)
