@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.timezones import market_day_of
 from ..operators.flat import anomalies, by_document, first_series, forward_fill
 from ..operators.flat import last_point_per_position as _last_point
+from ..operators.spread import task_count
 from ..sources import tables
 
 
@@ -40,7 +41,8 @@ def archive_document_prices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_export_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per zone and quarter-hour, the row of the export with the latest fetch (ties: larger id)."""
-    rows = archive_rows(spark, base_dir)
+    tasks = task_count(tables.curve_points(spark, base_dir))
+    rows = archive_rows(spark, base_dir).repartition(tasks, "zone", "timestamp")
     win = F.max_by(F.struct("price_eur_mwh", "doc_id"), F.struct("fetched_at", "doc_id"))
     return rows.groupBy("zone", "timestamp").agg(win.alias("_w")).select(
         "zone", "timestamp", F.col("_w.price_eur_mwh").alias("price_eur_mwh"), F.col("_w.doc_id").alias("doc_id")

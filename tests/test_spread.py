@@ -24,3 +24,7 @@ def test_tasks_grow_with_the_rows(spark):
 def test_exports_are_not_merged_into_one_task(spark, small_dir, job):
     assert by_document(tables.curve_points(spark, small_dir)).rdd.getNumPartitions() == 4
     assert tasks_of(job(spark, small_dir)) == 4
+
+
+def test_newest_exports_are_not_merged_into_one_task(spark, small_dir):
+    assert tasks_of(exports.latest_export_rows(spark, small_dir)) == 4
