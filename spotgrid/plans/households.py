@@ -80,21 +80,39 @@ def bill_corrections(
     )
 
 
+def _block(slot: Column) -> Column:
+    """The number of the block of ``PARKED_SLOTS`` quarter-hours that holds a numbered quarter-hour."""
+    return F.floor(slot / PARKED_SLOTS)
+
+
+def _two_blocks(prices: DataFrame) -> DataFrame:
+    """By zone and block, the priced quarter-hours of that block and the next, in order: ``slots``.
+
+    A stay that begins in the block ends in one of the two.
+    """
+    block = _block(F.unix_micros("slot") / _SLOT_MICROS).alias("block")
+    blocks = prices.groupBy("zone", block).agg(F.collect_list(F.struct("slot", "price")).alias("slots"))
+    shared = blocks.select("zone", F.explode(F.array("block", F.col("block") - 1)).alias("block"), "slots")
+    return shared.groupBy("zone", "block").agg(F.sort_array(F.flatten(F.collect_list("slots"))).alias("slots"))
+
+
 def charging_plan(sessions: DataFrame, stored: DataFrame, vat_percentage: float = DEFAULT_VAT_PERCENTAGE) -> DataFrame:
     """Every session with the quarter-hours to charge in, ``planned``, and those it would take on arrival, ``arrival``.
 
     A car needs whole quarter-hours and can use those that lie within its stay and have a price. The cheapest
-    are planned, of equal prices the earlier.
+    are planned, of equal prices the earlier. Each session meets its zone's prices of a day as one array, so
+    its quarter-hours are never rows of their own.
     """
     needed = F.ceil(F.col("kwh") / CHARGE_KWH).cast("long").alias("needed")
     first = F.ceil(F.unix_micros("parked_at") / _SLOT_MICROS)
     last = F.floor(F.unix_micros("parked_at") / _SLOT_MICROS) + PARKED_SLOTS - 1
-    stays = sessions.select("event_id", "user_id", "zone", needed, F.explode(F.sequence(first, last)).alias("_slot"))
-    slots = stays.withColumn("slot", F.timestamp_micros(F.col("_slot") * _SLOT_MICROS)).join(
-        _priced(stored, "price", vat_percentage), ["zone", "slot"], "left"
+    stays = sessions.select("event_id", "user_id", "zone", needed, first.alias("_first"), last.alias("_last"))
+    priced = stays.withColumn("block", _block(F.col("_first"))).join(
+        _two_blocks(_priced(stored, "price", vat_percentage)), ["zone", "block"], "left"
     )
-    usable = F.collect_list(F.when(F.col("price").isNotNull(), F.struct("slot", "price")))  # those of one stay
-    found = slots.groupBy("event_id", "user_id", "zone", "needed").agg(F.sort_array(usable).alias("usable"))
+    number = lambda slot: F.unix_micros(slot) / _SLOT_MICROS
+    within = F.filter("slots", lambda s: number(s["slot"]).between(F.col("_first"), F.col("_last")))
+    found = priced.select("event_id", "user_id", "zone", "needed", F.coalesce(within, F.array()).alias("usable"))
     cheapest = F.sort_array(F.transform("usable", lambda s: F.struct(s["price"].alias("price"), s["slot"].alias("slot"))))
     count = F.least(F.col("needed"), F.size("usable").cast("long")).cast("int")
     return found.select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spotgrid.operators.flat import by_document
 from spotgrid.operators.spread import MOST_TASKS, task_count
-from spotgrid.plans import exports
+from spotgrid.plans import exports, households
 from spotgrid.sources import tables
 
 
@@ -14,6 +14,10 @@ def tasks_of(rows):
     return rows.select(F.spark_partition_id()).distinct().count()
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_tasks_grow_with_the_rows(spark):
     rows = spark.range(1000)
     assert task_count(rows, 100) == 10
@@ -28,3 +32,15 @@ def test_exports_are_not_merged_into_one_task(spark, small_dir, job):
 
 def test_newest_exports_are_not_merged_into_one_task(spark, small_dir):
     assert tasks_of(exports.latest_export_rows(spark, small_dir)) == 4
+
+
+def test_charging_makes_no_row_for_each_quarter_hour(spark):
+    sessions = spark.sql("SELECT 1L event_id, 2L user_id, 'A' zone, TIMESTAMP'2026-01-01 11:50:00Z' parked_at, 5.5D kwh")
+    stored = spark.sql(
+        "SELECT 'A' zone, t timestamp, CAST(hour(t) AS DECIMAL(18,6)) price_eur_mwh, t created_at, DATE'2026-01-01' market_month "
+        "FROM (SELECT explode(sequence(TIMESTAMP'2026-01-01 00:00:00Z', TIMESTAMP'2026-01-02 12:00:00Z', INTERVAL 15 MINUTES)) t)"
+    )
+    plan = households.charging_plan(sessions, stored)
+    assert "explode(sequence(ceil" not in plan_of(plan).lower()
+    row = plan.select(F.size("planned").alias("n"), F.unix_seconds(F.col("arrival")[0]["slot"]).alias("first")).first()
+    assert (row.n, row.first) == (2, 1767268800)  # 12:00 UTC
