@@ -26,6 +26,7 @@ from ..functions.timezones import (
     market_month,
 )
 from ..operators.prices import consumer_view, rounded_view, stored_prices
+from ..operators.spread import spread
 from ..sources import tables
 
 # Half-open range of the sample range query: one UTC day.
@@ -312,7 +313,7 @@ def zone_daily_ranking(
 
 def key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored keys with more than one row or a null price."""
-    prices = tables.electricity_prices(spark, base_dir)
+    prices = spread(tables.electricity_prices(spark, base_dir), "zone", "timestamp")
     agg = prices.groupBy("zone", "timestamp").agg(
         F.count("*").alias("row_count"),
         F.count_if(F.col("price_eur_mwh").isNull()).alias("null_prices"),

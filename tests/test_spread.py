@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spotgrid.operators.flat import by_document
 from spotgrid.operators.spread import MOST_TASKS, task_count
-from spotgrid.plans import exports, households
+from spotgrid.plans import exports, households, prices
 from spotgrid.sources import tables
 
 
@@ -44,3 +44,8 @@ def test_charging_makes_no_row_for_each_quarter_hour(spark):
     assert "explode(sequence(ceil" not in plan_of(plan).lower()
     row = plan.select(F.size("planned").alias("n"), F.unix_seconds(F.col("arrival")[0]["slot"]).alias("first")).first()
     assert (row.n, row.first) == (2, 1767268800)  # 12:00 UTC
+
+
+def test_checked_keys_are_dealt_before_they_are_grouped(spark, small_dir):
+    plan = plan_of(prices.key_violations(spark, small_dir))
+    assert "RepartitionByExpression [zone" in plan
