@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spotgrid.operators.flat import by_document
 from spotgrid.operators.spread import MOST_TASKS, task_count
-from spotgrid.plans import exports, households, prices
+from spotgrid.plans import exports, fetch, households, landing, prices
 from spotgrid.sources import tables
 
 
@@ -49,3 +49,10 @@ def test_charging_makes_no_row_for_each_quarter_hour(spark):
 def test_checked_keys_are_dealt_before_they_are_grouped(spark, small_dir):
     plan = plan_of(prices.key_violations(spark, small_dir))
     assert "RepartitionByExpression [zone" in plan
+
+
+def test_attempts_come_from_the_report_of_the_load(spark, small_dir):
+    report = landing.completeness_report(spark, small_dir)
+    attempts = fetch.attempts_of(report)
+    assert attempts.count() == report.count()
+    assert attempts.where("(reason <=> 'fetch_error') != (actual_rows IS NULL)").count() == 0
