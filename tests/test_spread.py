@@ -24,7 +24,7 @@ def test_tasks_grow_with_the_rows(spark):
     assert task_count(rows, 1) == MOST_TASKS
 
 
-@pytest.mark.parametrize("job", [exports.last_point_per_position, exports.archive_document_prices])
+@pytest.mark.parametrize("job", [exports.last_point_per_position, exports.archive_document_prices, exports.forward_fill_points])
 def test_exports_are_not_merged_into_one_task(spark, small_dir, job):
     assert by_document(tables.curve_points(spark, small_dir)).rdd.getNumPartitions() == 4
     assert tasks_of(job(spark, small_dir)) == 4
