@@ -175,14 +175,15 @@ def document_headers(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_landings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents landed more than once, with the number of copies and whether they are identical.
 
-    The XML text is compared through its SHA-256 digest and length, so the shuffle carries no text.
+    The XML text is compared through its SHA-256 digest and length. They are taken before the rows are
+    grouped, so that neither the sort nor the shuffle carries a text.
     """
-    landed = tables.market_documents(spark, base_dir)
     row = F.struct(
         "zone", "market_day", "fetched_at", F.sha2("xml", 256).alias("xml_sha"), F.length("xml").alias("xml_len"), "error"
     )
+    landed = tables.market_documents(spark, base_dir).select("doc_id", row.alias("row"))
     agg = landed.groupBy("doc_id").agg(
-        F.count("*").alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
+        F.count("*").alias("copies"), F.min("row").alias("_lo"), F.max("row").alias("_hi")
     )
     return agg.where("copies > 1").select("doc_id", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
 

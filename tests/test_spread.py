@@ -56,3 +56,8 @@ def test_attempts_come_from_the_report_of_the_load(spark, small_dir):
     attempts = fetch.attempts_of(report)
     assert attempts.count() == report.count()
     assert attempts.where("(reason <=> 'fetch_error') != (actual_rows IS NULL)").count() == 0
+
+
+def test_duplicate_landings_group_digests_not_texts(spark, small_dir):
+    grouped = [line for line in plan_of(landing.duplicate_landings(spark, small_dir)).splitlines() if "Aggregate" in line]
+    assert grouped and not any("xml#" in line for line in grouped)
