@@ -43,6 +43,7 @@ ROOT_NAME_PATTERN = (
 
 # May only stand at the beginning of a document, so not within another element.
 PROLOG_PATTERN = r"(?s)^\s*+<\?xml\s.*?\?>|<!DOCTYPE[^>]*+>"
+DECLARATION_START = r"^\s*+<\?xml\s"
 
 
 def array_len(arr: Column) -> Column:
@@ -56,6 +57,21 @@ def root_name(xml: Column) -> Column:
     return F.when(xml.isNotNull() & (name != ""), name)
 
 
+def without_prolog(xml: Column) -> Column:
+    """An XML text without what ``PROLOG_PATTERN`` matches.
+
+    Looking for the pattern all through a text takes half as long as parsing it, so only texts with a
+    doctype are searched; from the others, the declaration is cut off.
+    """
+    declaration_end = F.instr(xml, "?>")
+    declared = xml.rlike(DECLARATION_START) & (declaration_end > 0)
+    return (
+        F.when(xml.contains("<!DOCTYPE"), F.regexp_replace(xml, PROLOG_PATTERN, ""))
+        .when(declared, F.substr(xml, declaration_end + 2))
+        .otherwise(xml)
+    )
+
+
 def _within_element(content: Column) -> Column:
     return F.concat(F.lit("<text>"), content, F.lit("</text>"))
 
@@ -67,7 +83,7 @@ def parse_documents(documents: DataFrame, xml_col: str = "xml") -> DataFrame:
     price documents have their header in it.
     """
     xml = F.col(xml_col)
-    text = _within_element(F.regexp_replace(xml, PROLOG_PATTERN, ""))
+    text = _within_element(without_prolog(xml))
     parsed = documents.withColumn("_parsed", F.from_xml(text, TEXT_SCHEMA, XML_OPTIONS))
     prices, others = F.col("_parsed")[PRICE_DOCUMENT_ROOT], F.col("_parsed.xs_any")
     one_element = (array_len(prices) + array_len(others) == 1) & F.col("_parsed._VALUE").isNull()

@@ -5,10 +5,11 @@ from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from docbuilder import acknowledgement, document, period, point, series
 from spotgrid.operators.documents import decode_documents
-from spotgrid.sources.documents import header_columns, parse_documents
+from spotgrid.sources.documents import PROLOG_PATTERN, header_columns, parse_documents, without_prolog
 from spotgrid.sources.tables import MARKET_DOCUMENTS
 
 UTC = timezone.utc
@@ -201,3 +202,14 @@ def test_header_of_other_documents(spark):
 def test_without_a_requested_day_all_rows_stay(spark):
     found = one(spark, document(series(period("2026-03-13T22:30Z", "2026-03-15T23:30Z", [(1, 10)]))), market_day=None)
     assert (len(found.clipped), found.expected_rows, found.passed) == (196, 0, True)
+
+
+def test_prolog_is_cut_off_as_its_pattern_says(spark):
+    declared = '<?xml version="1.0"?>'
+    texts = [
+        f"{declared}<a/>", f" \n{declared}\u00e9<a/>", "<?xml\nversion='1.0'\n?>\n<a/>", "<?xmlish ?><a/>", "<?xml without end", f"<a/>{declared}",
+        f"?>{declared}<a/>", "<!DOCTYPE a><a/>", f"{declared}<!DOCTYPE a><a/>", f"<!DOCTYPE a>{declared}<a/>", "<a/>", "", None,
+    ]
+    by_pattern = F.regexp_replace("xml", PROLOG_PATTERN, "")
+    rows = spark.createDataFrame([(t,) for t in texts], "xml string").select(without_prolog(F.col("xml")).alias("cut"), by_pattern.alias("expected"))
+    assert [r.cut for r in rows.collect()] == [r.expected for r in rows.collect()]
